@@ -13,12 +13,21 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lanelens.schemas import PGROUP_SCHEMA, ROSTER_SLOTS
+from lanelens.schemas import PGROUP_CORRUPT_FIELD, PGROUP_SCHEMA, ROSTER_SLOTS
 
 
 def parse_pgroup(col: str | Column = "pgroup") -> Column:
-    """pgroup text -> struct with one seat record per fixed slot (null if not JSON)."""
-    return F.from_json(col, PGROUP_SCHEMA)
+    """pgroup text -> struct with one seat record per fixed slot.
+
+    Truncated or otherwise invalid JSON is flagged in the corrupt-record
+    field (see ``parsed_ok``) rather than returned as a partial record.
+    """
+    return F.from_json(col, PGROUP_SCHEMA, {"columnNameOfCorruptRecord": PGROUP_CORRUPT_FIELD})
+
+
+def parsed_ok(parsed: Column) -> Column:
+    """True when the parsed pgroup was a complete JSON object."""
+    return parsed.isNotNull() & parsed.getField(PGROUP_CORRUPT_FIELD).isNull()
 
 
 def pgroup_keys(col: str | Column = "pgroup") -> Column:
@@ -31,7 +40,8 @@ def is_json_object(col: str | Column = "pgroup") -> Column:
 
 
 def seat(parsed: Column, slot: int) -> Column:
-    return parsed.getField(str(slot))
+    """The seat record of ``slot``; null when the key is absent or pgroup is invalid."""
+    return F.when(parsed_ok(parsed), parsed.getField(str(slot)))
 
 
 def slot_account(parsed: Column, slot: int) -> Column:

@@ -62,7 +62,7 @@ def semi_join_complete_matches(joined: DataFrame) -> DataFrame:
 def keep_complete_teams(joined: DataFrame) -> DataFrame:
     """Joined rows of (match_id, side) groups of exactly five rows."""
     complete = team_size_having(joined).select("match_id", "side")
-    return joined.join(complete, ["match_id", "side"], "left_semi")
+    return joined.join(complete, ["match_id", "side"], "left_semi").select(*JOINED_COLUMNS)
 
 
 def _collapsed_stats(player_stats: DataFrame) -> DataFrame:
@@ -71,13 +71,17 @@ def _collapsed_stats(player_stats: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("copies")))
 
 
-def complete_team_rows(roster: DataFrame, player_stats: DataFrame) -> DataFrame:
+def complete_team_rows(roster: DataFrame, player_stats: DataFrame,
+                       keys: tuple[str, ...] = ("match_id", "account_id")) -> DataFrame:
     """Joined rows of complete teams, one row per joined pair, with the score.
 
-    Columns: match_id, side, win, account_id, player_slot, hero_id, the five
-    statistics and score.
+    ``keys`` are the join keys; pass ("match_id", "account_id",
+    "player_slot") with a seat-level roster to pair each seat only with the
+    statistics row of its own slot.  Columns: match_id, side, win,
+    account_id, player_slot, hero_id, the five statistics and score.
     """
-    pairs = roster.join(_collapsed_stats(player_stats), ["match_id", "account_id"], "inner")
+    left = roster.select(*keys, "side", "win")
+    pairs = left.join(_collapsed_stats(player_stats), list(keys), "inner")
     team = Window.partitionBy("match_id", "side")
     complete = (pairs
                 .withColumn("team_rows", F.sum("copies").over(team))
@@ -88,6 +92,16 @@ def complete_team_rows(roster: DataFrame, player_stats: DataFrame) -> DataFrame:
         *STAT_COLUMNS, weighted_score().alias("score"))
 
 
+def ranked_seat_rows(seats: DataFrame, player_stats: DataFrame, descending: bool = False) -> DataFrame:
+    """Ranked rows of teams joined seat by seat on (match, account, slot).
+
+    Seats are not de-duplicated, so several anonymous seats of one side each
+    find their own statistics row and the team is ranked as it played.
+    """
+    team_rows = complete_team_rows(seats, player_stats, ("match_id", "account_id", "player_slot"))
+    return rank_teams(team_rows, descending)
+
+
 def rank_teams(team_rows: DataFrame, descending: bool = False) -> DataFrame:
     """Position 1-5 within each team by score, ties by account_id then player_slot.
 

@@ -89,8 +89,13 @@ SEAT_SCHEMA = T.StructType([
 ])
 
 # pgroup read as a record with one field per fixed slot.  Field access is
-# order-free, ignores extra keys and never fails on repeated keys.
-PGROUP_SCHEMA = T.StructType([T.StructField(str(s), SEAT_SCHEMA) for s in ROSTER_SLOTS])
+# order-free, ignores extra keys and never fails on repeated keys.  Text that
+# is not a JSON object lands in the corrupt-record field instead of yielding
+# a partially filled record.
+PGROUP_CORRUPT_FIELD = "_corrupt_pgroup"
+PGROUP_SCHEMA = T.StructType(
+    [T.StructField(str(s), SEAT_SCHEMA) for s in ROSTER_SLOTS]
+    + [T.StructField(PGROUP_CORRUPT_FIELD, T.StringType())])
 
 # The table served to users: one row per (user, position).
 POSITIONS_SCHEMA = T.StructType([
