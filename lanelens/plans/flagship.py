@@ -137,18 +137,22 @@ def sort_by_position(spark: SparkSession, folder: str, user_id: int = 86745912)
 
 
 # Reference SQL (DuckDB) of the ranked rows the jobs above are built from.
-RANKED_ROWS_SQL_CTE = """
+# CURRENT_MATCH_SQL_CTE defines current_match (one record per match);
+# RANKED_FROM_CURRENT_SQL_CTE goes from there to seats, joins and ranks.
+CURRENT_MATCH_SQL_CTE = """
 current_match AS (
   SELECT match_id, radiant_win, human_players, game_mode, pgroup FROM (
     SELECT *, row_number() OVER (PARTITION BY match_id ORDER BY ingested_at DESC) AS rn
     FROM match_dump) WHERE rn = 1
-),
+)"""
+
+RANKED_FROM_CURRENT_SQL_CTE = """
 slot_keys AS (SELECT unnest([0, 1, 2, 3, 4, 128, 129, 130, 131, 132]) AS player_slot),
 seat_candidates AS (
-  SELECT m.match_id, m.radiant_win, k.player_slot,
+  SELECT m.mrow, m.match_id, m.radiant_win, k.player_slot,
          CAST(json_extract_string(m.pgroup, '$."' || k.player_slot || '".account_id') AS BIGINT) AS account_id,
          CAST(json_extract_string(m.pgroup, '$."' || k.player_slot || '".hero_id') AS INTEGER) AS hero_id
-  FROM (SELECT * FROM current_match
+  FROM (SELECT *, row_number() OVER () AS mrow FROM current_match
         WHERE human_players = 10 AND game_mode = 1
           AND CASE WHEN json_valid(pgroup) THEN json_type(pgroup) = 'OBJECT' ELSE false END) m
   CROSS JOIN slot_keys k
@@ -159,8 +163,8 @@ seats AS (
          CASE WHEN player_slot < 5 THEN radiant_win IS NOT DISTINCT FROM 't'
               ELSE radiant_win IS DISTINCT FROM 't' END AS win
   FROM seat_candidates
-  WHERE match_id IN (SELECT match_id FROM seat_candidates GROUP BY match_id
-                     HAVING count(account_id) = 10)
+  WHERE mrow IN (SELECT mrow FROM seat_candidates GROUP BY mrow
+                 HAVING count(account_id) = 10)
 ),
 roster AS (SELECT DISTINCT match_id, account_id, side, win FROM seats),
 stats AS (
@@ -186,6 +190,8 @@ ranked AS (
   FROM team_rows
 )"""
 
+RANKED_ROWS_SQL_CTE = CURRENT_MATCH_SQL_CTE + "," + RANKED_FROM_CURRENT_SQL_CTE
+
 POSITION_WINRATES_SQL = f"""
 WITH {RANKED_ROWS_SQL_CTE}
 SELECT account_id, position, CAST(count(*) AS BIGINT) AS games,
