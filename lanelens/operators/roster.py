@@ -39,20 +39,21 @@ def _seat_structs(parsed: Column, won: Column) -> Column:
     return F.array(*seats)
 
 
-def roster_seats(matches: DataFrame) -> DataFrame:
+def roster_seats(matches: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Ten seat rows per match whose pgroup holds all ten slots with accounts.
 
     Input: one row per match with match_id, radiant_win and pgroup (filters
     on lobby and mode already applied).  Output columns: match_id,
-    player_slot, account_id, hero_id, side, win.
+    player_slot, account_id, hero_id, side, win, then any ``carry`` columns
+    of the match row.
 
     pgroup is parsed once per match.  The completeness flag travels inside
     the generated seats and is tested above the generator, so the optimizer
     cannot push the test below the parse and repeat the parse per slot.
     """
     return (matches
-            .select("match_id", "radiant_win", parse_pgroup("pgroup").alias("pg"))
-            .select("match_id", F.inline(_seat_structs(F.col("pg"), radiant_won("radiant_win"))))
+            .select("match_id", "radiant_win", parse_pgroup("pgroup").alias("pg"), *carry)
+            .select("match_id", F.inline(_seat_structs(F.col("pg"), radiant_won("radiant_win"))), *carry)
             .where(F.col("complete"))
             .drop("complete"))
 
