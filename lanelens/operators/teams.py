@@ -65,23 +65,28 @@ def keep_complete_teams(joined: DataFrame) -> DataFrame:
     return joined.join(complete, ["match_id", "side"], "left_semi").select(*JOINED_COLUMNS)
 
 
-def _collapsed_stats(player_stats: DataFrame) -> DataFrame:
+def collapsed_stats(player_stats: DataFrame) -> DataFrame:
+    """Scoring statistics with identical rows collapsed into a ``copies`` count."""
     return (scoring_stats(player_stats)
             .groupBy(*STAT_ROW_COLUMNS)
             .agg(F.count(F.lit(1)).alias("copies")))
 
 
 def complete_team_rows(roster: DataFrame, player_stats: DataFrame,
-                       keys: tuple[str, ...] = ("match_id", "account_id")) -> DataFrame:
+                       keys: tuple[str, ...] = ("match_id", "account_id"),
+                       collapsed: DataFrame | None = None) -> DataFrame:
     """Joined rows of complete teams, one row per joined pair, with the score.
 
     ``keys`` are the join keys; pass ("match_id", "account_id",
     "player_slot") with a seat-level roster to pair each seat only with the
     statistics row of its own slot.  Columns: match_id, side, win,
     account_id, player_slot, hero_id, the five statistics and score.
+    ``collapsed`` may supply ``collapsed_stats`` computed once for many
+    calls; ``player_stats`` is then not read.
     """
     left = roster.select(*keys, "side", "win")
-    pairs = left.join(_collapsed_stats(player_stats), list(keys), "inner")
+    stats = collapsed if collapsed is not None else collapsed_stats(player_stats)
+    pairs = left.join(stats, list(keys), "inner")
     team = Window.partitionBy("match_id", "side")
     complete = (pairs
                 .withColumn("team_rows", F.sum("copies").over(team))

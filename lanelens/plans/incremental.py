@@ -9,20 +9,22 @@ one micro-batch of a stream).  Merging a batch:
    are subtracted;
 3. ranks the new current records against the player statistics and adds
    their ranked rows;
-4. writes the new version of the served table, the batch's ranked rows and
-   match index, and finally a ledger entry that commits the batch.
+4. writes the batch's match index and ranked rows, and finally the new
+   version of the served table, whose completed write commits the batch.
 
 The store lives in one folder:
 
-* ``ledger/``             one row per committed batch (seq, batch)
-* ``served/v=<batch>/``   the served table after that batch
-* ``contrib/batch=<b>/``  ranked rows of the matches made current by batch b
-* ``matches/batch=<b>/``  (match_id, ingested_at) made current by batch b
-* ``changes/batch=<b>/``  served rows whose counts the batch changed
-
-Only ledger-committed batches are ever read, so a stop at any point leaves
-the store consistent: an uncommitted batch is simply merged again and its
-partial files overwritten.  Merging a committed batch again is a no-op.
+* ``batches/batch=<b>/``  the matches batch b made current (kind 'match':
+  match_id, ingested_at, the batch it replaced) and their ranked rows
+  (kind 'rank': match_id, account_id, position, win)
+* ``versions/v=<b>/``     the served table after batch b, with a ``changed``
+  flag on the rows the batch changed (the published changes)
+
+The committed versions are the ledger of applied batches.  Only committed
+batches are ever read, so a stop at any point leaves the store consistent:
+an uncommitted batch is simply merged again and its partial files
+overwritten.  Merging a committed batch again is a no-op.  Batch ids sort
+in merge order (UTC dates, zero-padded micro-batch ids).
 """
 
 from __future__ import annotations
@@ -42,45 +44,82 @@ MATCH_COLUMNS = ("radiant_win", "human_players", "game_mode", "pgroup")
 SERVED_SCHEMA = "user_id bigint, position int, winrate double, games bigint, wins bigint"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _committed_versions(spark: SparkSession, root: str) -> list[str]:
+    """Batch ids whose served version was written completely, in batch order.
+
+    A version folder counts only once Spark's output committer has written
+    its ``_SUCCESS`` marker, so a write cut short by a failure is ignored.
+    Listing goes through the Hadoop file system of the path (local, HDFS or
+    an object store), without a Spark job.
+    """
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    base = jvm.org.apache.hadoop.fs.Path(f"{root}/versions")
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(base):
+        return []
+    found = []
+    for status in fs.listStatus(base):
+        name = status.getPath().getName()
+        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found.append(name[2:])
+    return sorted(found)
 
 
 class WinrateStore:
-    """A served win-rate table maintained batch by batch in ``root``."""
+    """A served win-rate table maintained batch by batch in ``root``.
+
+    The committed batch list is read once when the store is opened and kept
+    up to date by ``merge``; the statistics are collapsed once per opened
+    store and written beside the state, so each merge joins against a
+    prepared table instead of re-aggregating all statistics.
+    """
 
     def __init__(self, spark: SparkSession, root: str, player_stats: DataFrame):
         self.spark = spark
         self.root = root.rstrip("/")
         self.player_stats = player_stats
+        self._done: list[str] | None = None
+        self._stats: DataFrame | None = None
 
     # -- state -------------------------------------------------------------
     def applied(self) -> list[str]:
-        """Committed batch ids in commit order (one row per batch, small)."""
-        path = f"{self.root}/ledger"
-        if not _exists(self.spark, path):
-            return []
-        rows = self.spark.read.parquet(path).orderBy("seq").collect()
-        return [r["batch"] for r in rows]
+        """Committed batch ids in order; batch ids sort in the order they are merged."""
+        if self._done is None:
+            self._done = _committed_versions(self.spark, self.root)
+        return list(self._done)
 
-    def served(self) -> DataFrame:
-        """The served table after the last committed batch."""
+    def _version(self) -> DataFrame | None:
         done = self.applied()
         if not done:
+            return None
+        return self.spark.read.parquet(f"{self.root}/versions/v={done[-1]}")
+
+    def served(self) -> DataFrame:
+        """The served table after the last committed batch."""
+        version = self._version()
+        if version is None:
             return self.spark.createDataFrame([], SERVED_SCHEMA)
-        return self.spark.read.parquet(f"{self.root}/served/v={done[-1]}")
+        return version.where(F.col("games") > 0).select(*SV.SERVED_COLUMNS)
+
+    def changes(self, batch: str) -> DataFrame:
+        """Served rows whose counts ``batch`` changed (games 0 marks a removed key)."""
+        return (self.spark.read.parquet(f"{self.root}/versions/v={batch}")
+                .where("changed").select(*SV.SERVED_COLUMNS))
 
     def winrates(self) -> DataFrame:
         return SV.from_served(self.served())
 
-    def _committed(self, name: str, done: list[str]) -> DataFrame | None:
-        path = f"{self.root}/{name}"
-        if not done or not _exists(self.spark, path):
+    def _collapsed(self) -> DataFrame:
+        if self._stats is None:
+            path = run_folder(self.spark, "collapsed_stats")
+            TM.collapsed_stats(self.player_stats).write.parquet(path)
+            self._stats = self.spark.read.parquet(path)
+        return self._stats
+
+    def _committed_batches(self, done: list[str]) -> DataFrame | None:
+        if not done:
             return None
-        return self.spark.read.parquet(path).where(F.col("batch").isin(done))
+        return self.spark.read.parquet(f"{self.root}/batches").where(F.col("batch").isin(done))
 
     # -- merge -------------------------------------------------------------
     def merge(self, batch: str, rows: DataFrame) -> bool:
@@ -88,56 +127,58 @@ class WinrateStore:
         done = self.applied()
         if batch in done:
             return False
+        committed = self._committed_batches(done)
         latest = latest_per_match(rows, MATCH_COLUMNS)
-        index = self._committed("matches", done)
-        if index is not None:
-            prior = (index.groupBy("match_id")
+        if committed is not None:
+            prior = (committed.where(F.col("kind") == "match")
+                     .groupBy("match_id")
                      .agg(F.max(F.struct("ingested_at", "batch")).alias("p"))
                      .select("match_id", F.col("p.ingested_at").alias("prior_at"),
                              F.col("p.batch").alias("prior_batch")))
-            latest = latest.join(prior, "match_id", "left").where(
+            current = latest.join(prior, "match_id", "left").where(
                 F.col("prior_at").isNull() | (F.col("ingested_at") > F.col("prior_at")))
         else:
-            latest = latest.withColumn("prior_batch", F.lit(None).cast("string"))
-        stage = f"{self.root}/_stage/batch={batch}"
-        latest.write.mode("overwrite").parquet(stage)
-        current = self.spark.read.parquet(stage)
+            current = latest.withColumn("prior_batch", F.lit(None).cast("string"))
 
         matches = ranked_mode(full_lobby(current)).select("match_id", "radiant_win", "pgroup")
         roster = R.distinct_roster(R.roster_seats(matches))
-        added = (TM.ranked_rows(roster, self.player_stats)
-                 .select("match_id", "account_id", "position", "win"))
-        added.write.mode("overwrite").parquet(f"{self.root}/contrib/batch={batch}")
-        current.select("match_id", "ingested_at").write.mode("overwrite").parquet(
-            f"{self.root}/matches/batch={batch}")
-
-        delta = self.spark.read.parquet(f"{self.root}/contrib/batch={batch}").select(
+        ranked = TM.rank_teams(TM.complete_team_rows(roster, None, collapsed=self._collapsed()))
+        entries = current.select(
+            F.lit("match").alias("kind"), "match_id", "ingested_at", "prior_batch",
+            F.lit(None).cast("bigint").alias("account_id"), F.lit(None).cast("int").alias("position"),
+            F.lit(None).cast("boolean").alias("win"))
+        ranks = ranked.select(
+            F.lit("rank").alias("kind"), "match_id", F.lit(None).cast("timestamp").alias("ingested_at"),
+            F.lit(None).cast("string").alias("prior_batch"), "account_id", "position", "win")
+        entries.unionByName(ranks).write.mode("overwrite").parquet(f"{self.root}/batches/batch={batch}")
+
+        mine = self.spark.read.parquet(f"{self.root}/batches/batch={batch}")
+        delta = mine.where(F.col("kind") == "rank").select(
             "account_id", "position", F.lit(1).alias("g"), F.col("win").cast("int").alias("w"))
-        contrib = self._committed("contrib", done)
-        if contrib is not None:
-            replaced = current.where(F.col("prior_batch").isNotNull()).select(
+        if committed is not None:
+            replaced = mine.where((F.col("kind") == "match") & F.col("prior_batch").isNotNull()).select(
                 "match_id", F.col("prior_batch").alias("batch"))
-            removed = contrib.join(replaced, ["match_id", "batch"], "left_semi").select(
-                "account_id", "position", F.lit(-1).alias("g"), (-F.col("win").cast("int")).alias("w"))
+            removed = (committed.where(F.col("kind") == "rank")
+                       .join(replaced, ["match_id", "batch"], "left_semi")
+                       .select("account_id", "position", F.lit(-1).alias("g"),
+                               (-F.col("win").cast("int")).alias("w")))
             delta = delta.unionByName(removed)
         delta = delta.groupBy("account_id", "position").agg(
             F.sum("g").cast("bigint").alias("dg"), F.sum("w").cast("bigint").alias("dw"))
 
         old = self.served().select(F.col("user_id").alias("account_id"), "position", "games", "wins")
         merged = (old.join(delta, ["account_id", "position"], "full_outer")
-                  .select("account_id", "position",
+                  .select(F.col("account_id").alias("user_id"), "position",
                           (F.coalesce("games", F.lit(0)) + F.coalesce("dg", F.lit(0))).alias("games"),
                           (F.coalesce("wins", F.lit(0)) + F.coalesce("dw", F.lit(0))).alias("wins"),
-                          F.col("dg").isNotNull().alias("changed")))
-        merged = merged.withColumn(
-            "winrate", F.when(F.col("games") > 0, F.col("wins") / F.col("games")))
-        version = f"{self.root}/served/v={batch}"
-        SV.to_served(merged.where(F.col("games") > 0)).write.mode("overwrite").parquet(version)
-        (merged.where("changed").select(F.col("account_id").alias("user_id"), "position", "winrate", "games", "wins")
-         .write.mode("overwrite").parquet(f"{self.root}/changes/batch={batch}"))
-        seq = len(done) + 1
-        (self.spark.createDataFrame([(seq, batch)], "seq int, batch string")
-         .coalesce(1).write.mode("append").parquet(f"{self.root}/ledger"))
+                          F.col("dg").isNotNull().alias("changed"))
+                  .where((F.col("games") > 0) | F.col("changed"))
+                  .withColumn("winrate", F.when(F.col("games") > 0, F.col("wins") / F.col("games"))))
+        if done and batch < done[-1]:
+            raise ValueError(f"batch {batch} sorts before the last committed batch {done[-1]}")
+        # Writing the version is the commit: its _SUCCESS marker records the batch.
+        merged.write.mode("overwrite").parquet(f"{self.root}/versions/v={batch}")
+        self._done = done + [batch]
         return True
 
 
