@@ -8,8 +8,9 @@ Components are found with the alternating large-star / small-star
 algorithm (Kiveris et al., "Connected Components in MapReduce and Beyond",
 SoCC 2014), which converges in O(log^2 n) rounds.  Each round is a handful
 of keyed aggregations and joins over the edge list; the edge list is
-checkpointed to the shared checkpoint folder every round, which cuts the
-lineage and lets a lost executor's work be recovered from files.
+written to the shared checkpoint folder every round, which cuts the
+lineage and lets a lost executor's work be recovered from files.  The
+loop runs O(log^2 n) rounds; each round is distributed.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lanelens.plans import flagship as FL
 from lanelens.schemas import ANONYMOUS_ACCOUNT
-from lanelens.session import checkpoint_root
+from lanelens.session import materialize, run_folder
 
 MAX_ROUNDS = 64
 
@@ -41,7 +42,7 @@ def team_star_edges(seats: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
         edges.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
-    m = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+    m = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
     return (both.where(F.col("v") > F.col("u")).join(m, "u")
             .select(F.col("v").alias("hi"), F.col("m").alias("lo"))
             .where(F.col("hi") != F.col("lo")).distinct())
@@ -59,12 +60,17 @@ def _same(a: DataFrame, b: DataFrame) -> bool:
     return a.subtract(b).isEmpty() and b.subtract(a).isEmpty()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(account_id, component): the smallest node id of each node's component."""
-    checkpoint_root(nodes.sparkSession)
-    current = edges.checkpoint()
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS,
+                         work: str | None = None) -> DataFrame:
+    """(account_id, component): the smallest node id of each node's component.
+
+    Each round's edge list is written under ``work`` (a fresh folder under
+    the checkpoint root by default) and read back, cutting the lineage.
+    """
+    work = work or run_folder(nodes.sparkSession, "components")
+    current = materialize(edges, f"{work}/round=0")
+    for i in range(1, max_rounds + 1):
+        nxt = materialize(_small_star(_large_star(current)), f"{work}/round={i}")
         if _same(nxt, current):
             current = nxt
             break

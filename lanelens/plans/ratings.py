@@ -7,22 +7,22 @@ the rating-period scheme of Glickman's Glicko system; across periods the
 updates are sequential.  A team's rating is the mean of its members'
 ratings; anonymous seats play at the base rating and are never rated.
 
-Each period is one set of keyed joins and aggregations.  The seats are
-written once, partitioned by period, so a period reads only its own files;
-the ratings table is checkpointed after every period, which keeps the
-lineage flat and lets a restarted job resume from files.
+Each period is one set of keyed joins, windows and aggregations.  The
+seats are written once, partitioned by period, so a period reads only its
+own files; the ratings table is written after every period, which keeps
+the lineage flat and leaves the ratings of every period on file.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lanelens.operators.matches import full_lobby, latest_per_match, ranked_mode
 from lanelens.operators.roster import roster_seats
 from lanelens.plans.approx import SECONDS_PER_DAY
 from lanelens.schemas import ANONYMOUS_ACCOUNT
-from lanelens.session import checkpoint_root, run_folder
+from lanelens.session import materialize, run_folder
 from lanelens.sources import tables
 
 BASE_RATING = 1500.0
@@ -40,26 +40,29 @@ def rated_seats(match_dump: DataFrame, period_seconds: int) -> DataFrame:
 
 
 def _period_update(seats: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Summed rating changes of one period's seats given the ratings before it."""
+    """Summed rating changes of one period's seats given the ratings before it.
+
+    Team and opponent ratings come from two windows over the match, which
+    share one shuffle by match_id; the changes are then summed per account.
+    """
     known = seats.join(ratings.select("account_id", "rating"), "account_id", "left")
-    rating = F.when(F.col("account_id") == ANONYMOUS_ACCOUNT, F.lit(BASE_RATING)) \
-              .otherwise(F.coalesce("rating", F.lit(BASE_RATING)))
-    teams = (known.groupBy("match_id", "side")
-             .agg(F.avg(rating).alias("team_rating"), F.first("win").alias("win")))
-    opp = teams.select("match_id", F.when(F.col("side") == "r", "d").otherwise("r").alias("side"),
-                       F.col("team_rating").alias("opp_rating"))
-    expected = 1.0 / (1.0 + F.pow(F.lit(10.0), (F.col("opp_rating") - F.col("team_rating")) / SCALE))
-    change = (teams.join(opp, ["match_id", "side"])
-              .select("match_id", "side", (F.lit(K_FACTOR) * (F.col("win").cast("double") - expected)).alias("delta")))
-    return (seats.where(F.col("account_id") != ANONYMOUS_ACCOUNT)
-            .join(change, ["match_id", "side"])
+    rating = (F.when(F.col("account_id") == ANONYMOUS_ACCOUNT, F.lit(BASE_RATING))
+               .otherwise(F.coalesce("rating", F.lit(BASE_RATING))))
+    side = Window.partitionBy("match_id", "side")
+    match = Window.partitionBy("match_id")
+    rated = known.withColumn("r", rating)
+    team = F.avg("r").over(side)
+    opponent = ((F.sum("r").over(match) - F.sum("r").over(side))
+                / (F.count("r").over(match) - F.count("r").over(side)))
+    expected = 1.0 / (1.0 + F.pow(F.lit(10.0), (opponent - team) / SCALE))
+    change = rated.withColumn("delta", F.lit(K_FACTOR) * (F.col("win").cast("double") - expected))
+    return (change.where(F.col("account_id") != ANONYMOUS_ACCOUNT)
             .groupBy("account_id").agg(F.sum("delta").alias("delta"), F.count(F.lit(1)).alias("games")))
 
 
 def strength_ratings(seats: DataFrame, work: str) -> DataFrame:
     """Ratings after processing every period in order."""
     spark = seats.sparkSession
-    checkpoint_root(spark)
     seats.write.mode("overwrite").partitionBy("period").parquet(f"{work}/seats")
     stored = spark.read.parquet(f"{work}/seats")
     # The loop runs over time periods, whose number depends on the time span
@@ -68,12 +71,13 @@ def strength_ratings(seats: DataFrame, work: str) -> DataFrame:
     ratings = spark.createDataFrame([], "account_id bigint, rating double, games bigint, last_period bigint")
     for p in periods:
         update = _period_update(stored.where(F.col("period") == p).drop("period"), ratings)
-        ratings = (ratings.join(update, "account_id", "full_outer")
-                   .select("account_id",
-                           (F.coalesce("rating", F.lit(BASE_RATING)) + F.coalesce("delta", F.lit(0.0))).alias("rating"),
-                           (F.coalesce(ratings["games"], F.lit(0)) + F.coalesce(update["games"], F.lit(0))).alias("games"),
-                           F.when(update["delta"].isNotNull(), F.lit(p)).otherwise(F.col("last_period")).alias("last_period"))
-                   .checkpoint())
+        merged = (ratings.join(update, "account_id", "full_outer")
+                  .select("account_id",
+                          (F.coalesce("rating", F.lit(BASE_RATING)) + F.coalesce("delta", F.lit(0.0))).alias("rating"),
+                          (F.coalesce(ratings["games"], F.lit(0)) + F.coalesce(update["games"], F.lit(0))).alias("games"),
+                          F.when(update["delta"].isNotNull(), F.lit(p)).otherwise(F.col("last_period"))
+                          .alias("last_period")))
+        ratings = materialize(merged, f"{work}/ratings/period={p}")
     return ratings
 
 

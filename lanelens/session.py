@@ -49,3 +49,14 @@ def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
     root = checkpoint_root(spark)
     return f"{root.rstrip('/')}/lanelens/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, path: str):
+    """Write ``df`` to ``path`` as Parquet and return a scan of it.
+
+    Cuts the lineage of iterative jobs with one computation of ``df`` (a
+    ``checkpoint()`` of an unpersisted frame computes it twice), and leaves
+    a file a restarted job can read.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
