@@ -555,3 +555,52 @@ SELECT account_id, CAST(position AS INTEGER) AS position, CAST(count(*) AS BIGIN
        CAST(count_if(win) AS BIGINT) AS wins, CAST(count_if(win) AS DOUBLE) / count(*) AS winrate
 FROM seat_ranked WHERE account_id <> 4294967295 GROUP BY account_id, position
 """
+
+
+def hero_matchup_winrates(spark: SparkSession, folder: str) -> DataFrame:
+    """Draft analysis: win rate of each hero against each opposing hero.
+
+    Over the seats of roster matches, every (hero, opponent hero) pair of
+    opposite sides of one match counts once per seat pair, from both sides,
+    so (a, b) and (b, a) are both reported with complementary win rates.
+    Pairs are formed inside each match's two five-hero arrays; the grouping
+    by match reuses the seats' match partitioning.
+    """
+    seats = FL.build_rosters(spark, folder).where(F.col("hero_id").isNotNull())
+    per_match = seats.groupBy("match_id").agg(
+        F.collect_list(F.when(F.col("side") == "r", F.col("hero_id"))).alias("r"),
+        F.collect_list(F.when(F.col("side") == "d", F.col("hero_id"))).alias("d"),
+        F.max(F.when(F.col("side") == "r", F.col("win"))).alias("radiant_won"))
+
+    def faced(mine: str, theirs: str, won: F.Column) -> DataFrame:
+        pairs = F.flatten(F.transform(F.col(mine), lambda a: F.transform(
+            F.col(theirs), lambda b: F.struct(a.alias("hero_id"), b.alias("opponent_id")))))
+        return per_match.select(won.alias("win"), F.inline(pairs))
+
+    both = faced("r", "d", F.col("radiant_won")).unionByName(faced("d", "r", ~F.col("radiant_won")))
+    counts = both.groupBy("hero_id", "opponent_id").agg(
+        F.count(F.lit(1)).alias("games"), F.count_if("win").cast("bigint").alias("wins"))
+    return _rate(counts)
+
+
+HERO_MATCHUP_WINRATES_SQL = f"""
+WITH {RANKED_ROWS_SQL_CTE}
+SELECT a.hero_id, b.hero_id AS opponent_id, CAST(count(*) AS BIGINT) AS games,
+       CAST(count_if(a.win) AS BIGINT) AS wins, CAST(count_if(a.win) AS DOUBLE) / count(*) AS winrate
+FROM seats a JOIN seats b ON a.match_id = b.match_id AND a.side <> b.side
+WHERE a.hero_id IS NOT NULL AND b.hero_id IS NOT NULL
+GROUP BY a.hero_id, b.hero_id
+"""
+
+
+def account_side_winrates(spark: SparkSession, folder: str) -> DataFrame:
+    """Games, wins and win rate per account and side over the ranked rows."""
+    return W.position_winrates(FL.ranked(spark, folder), key=("account_id", "side"))
+
+
+ACCOUNT_SIDE_WINRATES_SQL = f"""
+WITH {RANKED_ROWS_SQL_CTE}
+SELECT account_id, side, CAST(count(*) AS BIGINT) AS games, CAST(count_if(win) AS BIGINT) AS wins,
+       CAST(count_if(win) AS DOUBLE) / count(*) AS winrate
+FROM ranked GROUP BY account_id, side
+"""
