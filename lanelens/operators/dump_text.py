@@ -57,7 +57,7 @@ def parse_lines(lines: DataFrame, column: str = "value") -> DataFrame:
                .when(~ints_ok, F.lit("bad_integer")))
     typed = [(raw[n] if isinstance(t, T.StringType) else raw[n].try_cast(t)).alias(n)
              for n, t in MATCH_FIELDS]
-    # The verdict and typed fields are produced by a one-element generator:
+    # The rejection reason and typed fields come from a one-element generator:
     # filters on them stay above it, so the optimizer cannot copy the parse
     # and its 27 checks into a pushed-down filter and evaluate them twice.
     return checked.select("line", F.inline(F.array(F.struct(reason.alias("reason"), *typed))))
