@@ -36,13 +36,16 @@ def match_dump_issues(match_dump: DataFrame) -> DataFrame:
                         F.first("human_players").alias("human_players"),
                         F.first("game_mode").alias("game_mode"),
                         F.first("pgroup").alias("pgroup")))
-    pg = parse_pgroup("pgroup")
     ranked = F.coalesce(F.col("human_players") == 10, F.lit(False)) & F.coalesce(F.col("game_mode") == 1, F.lit(False))
-    row_reasons = per_version.select(
+    # Parse each roster document once into a column; the ten slot checks
+    # then read fields of that column instead of re-parsing the text.
+    parsed = per_version.select("match_id", "ingested_at", "copies", "radiant_win", "human_players",
+                                "game_mode", parse_pgroup("pgroup").alias("pg"))
+    row_reasons = parsed.select(
         "match_id", "ingested_at",
         _reasons([
             ("duplicate", F.col("copies") > 1),
-            ("bad_pgroup", ~F.coalesce(full_roster(pg), F.lit(False))),
+            ("bad_pgroup", ~F.coalesce(full_roster(F.col("pg")), F.lit(False))),
             ("bad_radiant_win", ~F.coalesce(F.col("radiant_win").isin("t", "f"), F.lit(False))),
             ("not_ranked", ~ranked),
         ]).alias("reasons"))
