@@ -72,6 +72,27 @@ def collapsed_stats(player_stats: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("copies")))
 
 
+TEAM = ("match_id", "side")
+
+
+def complete_pairs(pairs: DataFrame, team: tuple[str, ...] = TEAM) -> DataFrame:
+    """Joined pairs (with ``copies``) of complete teams, copies expanded, with the score.
+
+    A team (``team`` key) is complete when its pairs sum to exactly five
+    rows.  Copies are expanded only after that test, so at most five rows
+    per team are generated.
+    """
+    window = Window.partitionBy(*team)
+    complete = (pairs
+                .withColumn("team_rows", F.sum("copies").over(window))
+                .where(F.col("team_rows") == TEAM_SIZE))
+    expanded = complete.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    extra = [c for c in team if c not in ("match_id", "side")]
+    return expanded.select(
+        *extra, "match_id", "side", "win", "account_id", "player_slot", "hero_id",
+        *STAT_COLUMNS, weighted_score().alias("score"))
+
+
 def complete_team_rows(roster: DataFrame, player_stats: DataFrame,
                        keys: tuple[str, ...] = ("match_id", "account_id"),
                        collapsed: DataFrame | None = None) -> DataFrame:
@@ -86,15 +107,7 @@ def complete_team_rows(roster: DataFrame, player_stats: DataFrame,
     """
     left = roster.select(*keys, "side", "win")
     stats = collapsed if collapsed is not None else collapsed_stats(player_stats)
-    pairs = left.join(stats, list(keys), "inner")
-    team = Window.partitionBy("match_id", "side")
-    complete = (pairs
-                .withColumn("team_rows", F.sum("copies").over(team))
-                .where(F.col("team_rows") == TEAM_SIZE))
-    expanded = complete.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    return expanded.select(
-        "match_id", "side", "win", "account_id", "player_slot", "hero_id",
-        *STAT_COLUMNS, weighted_score().alias("score"))
+    return complete_pairs(left.join(stats, list(keys), "inner"))
 
 
 def ranked_seat_rows(seats: DataFrame, player_stats: DataFrame, descending: bool = False) -> DataFrame:
@@ -107,14 +120,14 @@ def ranked_seat_rows(seats: DataFrame, player_stats: DataFrame, descending: bool
     return rank_teams(team_rows, descending)
 
 
-def rank_teams(team_rows: DataFrame, descending: bool = False) -> DataFrame:
+def rank_teams(team_rows: DataFrame, descending: bool = False, team: tuple[str, ...] = TEAM) -> DataFrame:
     """Position 1-5 within each team by score, ties by account_id then player_slot.
 
     Ascending by default, so position 1 is the lowest score.  The window
     reuses the (match_id, side) partitioning of the team filter.
     """
     score = F.col("score").desc() if descending else F.col("score").asc()
-    order = Window.partitionBy("match_id", "side").orderBy(score, F.col("account_id"), F.col("player_slot"))
+    order = Window.partitionBy(*team).orderBy(score, F.col("account_id"), F.col("player_slot"))
     return team_rows.withColumn("position", F.row_number().over(order))
 
 

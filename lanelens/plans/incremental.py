@@ -29,7 +29,7 @@ in merge order (UTC dates, zero-padded micro-batch ids).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lanelens.operators import roster as R
@@ -44,6 +44,12 @@ MATCH_COLUMNS = ("radiant_win", "human_players", "game_mode", "pgroup")
 SERVED_SCHEMA = "user_id bigint, position int, winrate double, games bigint, wins bigint"
 
 
+def _path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def _committed_versions(spark: SparkSession, root: str) -> list[str]:
     """Batch ids whose served version was written completely, in batch order.
 
@@ -116,43 +122,101 @@ class WinrateStore:
             self._stats = self.spark.read.parquet(path)
         return self._stats
 
-    def _committed_batches(self, done: list[str]) -> DataFrame | None:
-        if not done:
-            return None
-        return self.spark.read.parquet(f"{self.root}/batches").where(F.col("batch").isin(done))
-
-    # -- merge -------------------------------------------------------------
-    def merge(self, batch: str, rows: DataFrame) -> bool:
-        """Merge one batch of match rows; False when it was already committed."""
+    def _entries(self, current: DataFrame) -> DataFrame:
+        """Index and ranked rows of the records that become current, per batch.
+
+        ``current`` has one row per (batch, match) record that becomes the
+        match's current record, with the batch it replaces (prior_batch).
+        """
+        matches = ranked_mode(full_lobby(current)).select("batch", "match_id", "radiant_win", "pgroup")
+        seats = R.roster_seats(matches, carry=("batch",))
+        roster = seats.select("batch", *R.ROSTER_COLUMNS).distinct()
+        pairs = roster.join(self._collapsed(), ["match_id", "account_id"], "inner")
+        ranked = TM.rank_teams(TM.complete_pairs(pairs, team=("batch", "match_id", "side")),
+                               team=("batch", "match_id", "side"))
+        index = current.select(
+            "batch", F.lit("match").alias("kind"), "match_id", "ingested_at", "prior_batch",
+            F.lit(None).cast("bigint").alias("account_id"), F.lit(None).cast("int").alias("position"),
+            F.lit(None).cast("boolean").alias("win"))
+        ranks = ranked.select(
+            "batch", F.lit("rank").alias("kind"), "match_id", F.lit(None).cast("timestamp").alias("ingested_at"),
+            F.lit(None).cast("string").alias("prior_batch"), "account_id", "position", "win")
+        return index.unionByName(ranks)
+
+    def prepare(self, rows: DataFrame) -> None:
+        """Rank the records of many pending batches in one distributed job.
+
+        ``rows`` are match rows with a ``batch`` column (all batches after
+        the last committed one).  A window over each match, ordered by
+        batch, decides which batch rows become the match's current record
+        and which earlier batch each one replaces; the index entries and
+        ranked rows of every pending batch are then written at once,
+        partitioned by batch.  Only the batches' partitions are replaced.
+        """
         done = self.applied()
-        if batch in done:
-            return False
+        candidates = (rows.groupBy("match_id", "batch")
+                      .agg(F.max(F.struct("ingested_at", *MATCH_COLUMNS)).alias("r"))
+                      .select("match_id", "batch", "r.*"))
         committed = self._committed_batches(done)
-        latest = latest_per_match(rows, MATCH_COLUMNS)
         if committed is not None:
             prior = (committed.where(F.col("kind") == "match")
                      .groupBy("match_id")
                      .agg(F.max(F.struct("ingested_at", "batch")).alias("p"))
                      .select("match_id", F.col("p.ingested_at").alias("prior_at"),
-                             F.col("p.batch").alias("prior_batch")))
-            current = latest.join(prior, "match_id", "left").where(
-                F.col("prior_at").isNull() | (F.col("ingested_at") > F.col("prior_at")))
+                             F.col("p.batch").alias("committed_batch")))
+            candidates = candidates.join(prior, "match_id", "left")
         else:
-            current = latest.withColumn("prior_batch", F.lit(None).cast("string"))
+            candidates = (candidates.withColumn("prior_at", F.lit(None).cast("timestamp"))
+                          .withColumn("committed_batch", F.lit(None).cast("string")))
+        before = Window.partitionBy("match_id").orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+        best_before = F.greatest(F.max("ingested_at").over(before), F.col("prior_at"))
+        marked = candidates.withColumn(
+            "becomes_current", best_before.isNull() | (F.col("ingested_at") > best_before))
+        replaced = F.coalesce(
+            F.last(F.when(F.col("becomes_current"), F.col("batch")), ignorenulls=True).over(before),
+            F.col("committed_batch"))
+        current = (marked.withColumn("prior_batch", replaced)
+                   .where("becomes_current")
+                   .select("batch", "match_id", "ingested_at", *MATCH_COLUMNS, "prior_batch"))
+        (self._entries(current).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch").parquet(f"{self.root}/batches"))
+
+    def commit_pending(self, batches: list[str]) -> int:
+        """Commit prepared batches in order; returns how many were committed."""
+        count = 0
+        for batch in batches:
+            done = self.applied()
+            if batch in done:
+                continue
+            if done and batch < done[-1]:
+                raise ValueError(f"batch {batch} sorts before the last committed batch {done[-1]}")
+            self._commit(batch, done)
+            count += 1
+        return count
 
-        matches = ranked_mode(full_lobby(current)).select("match_id", "radiant_win", "pgroup")
-        roster = R.distinct_roster(R.roster_seats(matches))
-        ranked = TM.rank_teams(TM.complete_team_rows(roster, None, collapsed=self._collapsed()))
-        entries = current.select(
-            F.lit("match").alias("kind"), "match_id", "ingested_at", "prior_batch",
-            F.lit(None).cast("bigint").alias("account_id"), F.lit(None).cast("int").alias("position"),
-            F.lit(None).cast("boolean").alias("win"))
-        ranks = ranked.select(
-            F.lit("rank").alias("kind"), "match_id", F.lit(None).cast("timestamp").alias("ingested_at"),
-            F.lit(None).cast("string").alias("prior_batch"), "account_id", "position", "win")
-        entries.unionByName(ranks).write.mode("overwrite").parquet(f"{self.root}/batches/batch={batch}")
+    def _committed_batches(self, done: list[str]) -> DataFrame | None:
+        if not done:
+            return None
+        return self.spark.read.parquet(f"{self.root}/batches").where(F.col("batch").isin(done))
 
-        mine = self.spark.read.parquet(f"{self.root}/batches/batch={batch}")
+    # -- merge -------------------------------------------------------------
+    def merge(self, batch: str, rows: DataFrame) -> bool:
+        """Merge one batch of match rows; False when it was already committed."""
+        if batch in self.applied():
+            return False
+        self.prepare(rows.withColumn("batch", F.lit(batch)))
+        return self.commit_pending([batch]) == 1
+
+    def _commit(self, batch: str, done: list[str]) -> None:
+        """Apply the prepared entries of ``batch`` to the served table and commit it."""
+        committed = self._committed_batches(done)
+        path = f"{self.root}/batches/batch={batch}"
+        if not _path_exists(self.spark, path):
+            # Every row of the batch was older than the match's current record.
+            self._write_version(batch, done, None)
+            return
+        mine = self.spark.read.parquet(path)
         delta = mine.where(F.col("kind") == "rank").select(
             "account_id", "position", F.lit(1).alias("g"), F.col("win").cast("int").alias("w"))
         if committed is not None:
@@ -165,7 +229,11 @@ class WinrateStore:
             delta = delta.unionByName(removed)
         delta = delta.groupBy("account_id", "position").agg(
             F.sum("g").cast("bigint").alias("dg"), F.sum("w").cast("bigint").alias("dw"))
+        self._write_version(batch, done, delta)
 
+    def _write_version(self, batch: str, done: list[str], delta: DataFrame | None) -> None:
+        if delta is None:
+            delta = self.spark.createDataFrame([], "account_id bigint, position int, dg bigint, dw bigint")
         old = self.served().select(F.col("user_id").alias("account_id"), "position", "games", "wins")
         merged = (old.join(delta, ["account_id", "position"], "full_outer")
                   .select(F.col("account_id").alias("user_id"), "position",
@@ -174,12 +242,9 @@ class WinrateStore:
                           F.col("dg").isNotNull().alias("changed"))
                   .where((F.col("games") > 0) | F.col("changed"))
                   .withColumn("winrate", F.when(F.col("games") > 0, F.col("wins") / F.col("games"))))
-        if done and batch < done[-1]:
-            raise ValueError(f"batch {batch} sorts before the last committed batch {done[-1]}")
         # Writing the version is the commit: its _SUCCESS marker records the batch.
         merged.write.mode("overwrite").parquet(f"{self.root}/versions/v={batch}")
         self._done = done + [batch]
-        return True
 
 
 def utc_day_start(ts: F.Column) -> F.Column:
@@ -209,15 +274,30 @@ def day_rows(match_dump: DataFrame, day_start: int) -> DataFrame:
     return match_dump.where((F.col("ingested_at") >= lo) & (F.col("ingested_at") < hi))
 
 
+def day_id(ts: F.Column) -> F.Column:
+    """UTC calendar day of a timestamp as 'yyyy-MM-dd', independent of the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / SECONDS_PER_DAY).cast("int")).cast("string")
+
+
 def merge_daily_batches(store: WinrateStore, match_dump: DataFrame, limit: int | None = None) -> int:
-    """Merge every not-yet-committed day in order; returns how many were merged."""
-    merged = 0
-    for day in daily_batches(match_dump):
-        if limit is not None and merged >= limit:
-            break
-        if store.merge(batch_id(day), day_rows(match_dump, day)):
-            merged += 1
-    return merged
+    """Merge every not-yet-committed day, oldest first; returns how many were merged.
+
+    All pending days are ranked together in one job (``prepare``); each day
+    is then committed in order, so the served table still passes through
+    the state after every day and a stop leaves a resumable store.
+    """
+    done = store.applied()
+    days = [d for d in daily_batches(match_dump) if batch_id(d) not in done]
+    if limit is not None:
+        days = days[:limit]
+    if not days:
+        return 0
+    lo = F.timestamp_seconds(F.lit(days[0]))
+    hi = F.timestamp_seconds(F.lit(days[-1] + SECONDS_PER_DAY))
+    pending = (match_dump.where((F.col("ingested_at") >= lo) & (F.col("ingested_at") < hi))
+               .withColumn("batch", day_id(F.col("ingested_at"))))
+    store.prepare(pending)
+    return store.commit_pending([batch_id(d) for d in days])
 
 
 def incremental_position_winrates(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
