@@ -63,6 +63,40 @@ def parse_lines(lines: DataFrame, column: str = "value") -> DataFrame:
     return checked.select("line", F.inline(F.array(F.struct(reason.alias("reason"), *typed))))
 
 
+PARSED_SCHEMA = T.StructType(
+    [T.StructField("line", T.StringType()), T.StructField("reason", T.StringType())]
+    + [T.StructField(n, t) for n, t in MATCH_FIELDS]
+    + [T.StructField("outcome", T.StringType())])
+
+
+def write_parsed(parsed: DataFrame, target: str, mode: str = "overwrite") -> None:
+    """Write typed matches and rejected lines in one pass, partitioned by outcome.
+
+    ``target/outcome=matches`` holds the typed rows, ``target/outcome=quarantine``
+    the rejected lines with their reason.  The raw text is kept only for
+    rejected lines.
+    """
+    outcome = F.when(F.col("reason").isNull(), F.lit("matches")).otherwise(F.lit("quarantine"))
+    line = F.when(F.col("reason").isNotNull(), F.col("line"))
+    (parsed.select(line.alias("line"), "reason", *MATCH_FIELD_NAMES, outcome.alias("outcome"))
+     .write.mode(mode).partitionBy("outcome").parquet(target))
+
+
+def read_parsed(spark, target: str, extra: T.StructType | None = None) -> DataFrame:
+    schema = PARSED_SCHEMA if extra is None else T.StructType(PARSED_SCHEMA.fields + extra.fields)
+    return spark.read.schema(schema).parquet(target)
+
+
+def read_matches(spark, target: str, extra: T.StructType | None = None) -> DataFrame:
+    """The typed match table written by ``write_parsed`` (27 match columns)."""
+    return read_parsed(spark, target, extra).where(F.col("outcome") == "matches").select(*MATCH_FIELD_NAMES)
+
+
+def read_quarantine(spark, target: str, extra: T.StructType | None = None) -> DataFrame:
+    """The rejected lines written by ``write_parsed``: line and reason."""
+    return read_parsed(spark, target, extra).where(F.col("outcome") == "quarantine").select("line", "reason")
+
+
 def matches_from_lines(parsed: DataFrame) -> DataFrame:
     """Typed match rows of the lines that parsed."""
     return parsed.where(F.col("reason").isNull()).select(*MATCH_FIELD_NAMES)

@@ -26,20 +26,13 @@ def parsed_distinct_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_lines(lines: DataFrame, target: str, mode: str = "overwrite") -> DataFrame:
-    """Parse distinct lines; write typed rows to ``target``/matches and the
-    rejected lines with their reason to ``target``/quarantine.
+    """Parse distinct lines into ``target``: typed rows and a quarantine.
 
-    Returns the typed match table as written.  The parse runs once: both
-    outputs are written from one materialized parse of the lines.
+    One write produces both, partitioned by outcome (see
+    ``dump_text.write_parsed``).  Returns the typed match table as written.
     """
-    spark = lines.sparkSession
-    parsed = DT.parse_lines(DT.distinct_lines(lines))
-    staged = f"{target}/_parsed"
-    parsed.write.mode(mode).parquet(staged)
-    parsed = spark.read.parquet(staged)
-    DT.matches_from_lines(parsed).write.mode(mode).parquet(f"{target}/matches")
-    DT.rejected_lines(parsed).write.mode(mode).parquet(f"{target}/quarantine")
-    return spark.read.parquet(f"{target}/matches")
+    DT.write_parsed(DT.parse_lines(DT.distinct_lines(lines)), target, mode)
+    return DT.read_matches(lines.sparkSession, target)
 
 
 def ingest_match_lines(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

@@ -4,20 +4,23 @@ Text files arriving in a folder are read as a stream of lines.  Each line
 is parsed exactly as the batch ingest does; good lines are de-duplicated
 across the whole stream on a SHA-256 key of their text (kept in the state
 store), so a line repeated later adds no row.  ``foreachBatch`` writes each
-micro-batch's typed rows and quarantined lines under a folder named by the
-micro-batch id, overwriting it on replay, so a restart neither loses nor
-duplicates rows.
+micro-batch's typed rows and quarantined lines in one pass under a folder
+named by the micro-batch id, overwriting it on replay, so a restart neither
+loses nor duplicates rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lanelens.functions.text import drop_trailing_cr
 from lanelens.operators import dump_text as DT
 from lanelens.session import run_folder
 
+EPOCH = T.StructType([T.StructField("epoch", T.LongType())])
+
 
 def stream_match_lines(spark: SparkSession, source: str, root: str,
                        files_per_trigger: int | None = None) -> DataFrame:
@@ -31,19 +34,19 @@ def stream_match_lines(spark: SparkSession, source: str, root: str,
              .dropDuplicates(["line_key"]))
 
     def write(batch: DataFrame, epoch: int) -> None:
-        parsed = DT.parse_lines(batch.select("value"))
-        staged = f"{root}/_parsed/epoch={epoch:012d}"
-        parsed.write.mode("overwrite").parquet(staged)
-        parsed = spark.read.parquet(staged)
-        DT.matches_from_lines(parsed).write.mode("overwrite").parquet(f"{root}/matches/epoch={epoch:012d}")
-        DT.rejected_lines(parsed).write.mode("overwrite").parquet(f"{root}/quarantine/epoch={epoch:012d}")
+        DT.write_parsed(DT.parse_lines(batch.select("value")), f"{root}/table/epoch={epoch:012d}")
 
     query = (keyed.writeStream.foreachBatch(write)
              .option("checkpointLocation", f"{root}/checkpoint")
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return spark.read.parquet(f"{root}/matches").drop("epoch")
+    return DT.read_matches(spark, f"{root}/table", EPOCH)
+
+
+def stream_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected lines of every micro-batch so far."""
+    return DT.read_quarantine(spark, f"{root}/table", EPOCH)
 
 
 def streaming_match_lines_ingest(spark: SparkSession, source: str, root: str | None = None,

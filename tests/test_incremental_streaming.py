@@ -72,5 +72,5 @@ def test_stream_of_lines_adds_no_row_for_a_repeat(spark, tmp_path):
                                   encoding="utf-8")
     typed = lines.stream_match_lines(spark, str(source), str(tmp_path / "out"), files_per_trigger=1)
     assert sorted(r.match_id for r in typed.collect()) == [2300000001, 2300000002]
-    quarantine = spark.read.parquet(str(tmp_path / "out" / "quarantine")).collect()
+    quarantine = lines.stream_quarantine(spark, str(tmp_path / "out")).collect()
     assert [r.reason for r in quarantine] == ["field_count"]

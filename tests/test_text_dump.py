@@ -44,7 +44,7 @@ def test_ingest_keeps_one_row_per_distinct_line_and_quarantines(spark, tmp_path)
     target = str(tmp_path / "ingest")
     typed = text_dump.ingest_match_lines(spark, folder, target=target)
     assert typed.count() == 1
-    quarantine = spark.read.parquet(f"{target}/quarantine").collect()
+    quarantine = DT.read_quarantine(spark, target).collect()
     assert sorted(r.reason for r in quarantine) == ["bad_match_id", "empty", "field_count"]
     assert text_dump.scan_matches(spark, folder).count() == 3
 
