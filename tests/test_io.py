@@ -60,3 +60,17 @@ def test_roster_export_is_space_delimited(spark, tmp_path):
     folder = sf_folder("sf0.001")
     lines = exports.export_rosters(spark, folder, target=str(tmp_path / "rosters")).collect()
     assert lines and all(len(r.value.split(" ")) == 40 and '"' not in r.value for r in lines)
+
+
+def test_published_rosters_and_player_games(spark, tmp_path):
+    from lanelens.plans import jobs
+    folder = sf_folder("sf0.001")
+    target = str(tmp_path / "rosters")
+    seats = jobs.publish_rosters(spark, folder, target=target)
+    lines = TXT.scan_text_lines(spark, f"{target}/export").collect()
+    assert len(lines) * 10 == seats.count()
+    reasons = {r.reason for r in spark.read.parquet(f"{target}/quarantine").collect()}
+    assert reasons <= {"duplicate", "superseded", "bad_pgroup", "bad_radiant_win", "not_ranked"}
+    games_target = str(tmp_path / "games")
+    games = jobs.publish_player_games(spark, folder, target=games_target)
+    assert TXT.scan_text_lines(spark, f"{games_target}/export").count() == games.count()

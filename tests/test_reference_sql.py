@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from lanelens.plans import exports, flagship, lookup, quality, reports, text_dump
+from lanelens.plans import exports, flagship, jobs, lookup, quality, reports, text_dump
 from tests.support import assert_same_rows, duckdb_rows, sf_folder
 
 CASES = [
@@ -18,6 +18,8 @@ CASES = [
      reports.POSITION_WINRATES_DESCENDING_SQL),
     ("build_rosters", flagship.build_rosters, reports.BUILD_ROSTERS_SQL),
     ("build_player_games", flagship.build_player_games, reports.BUILD_PLAYER_GAMES_SQL),
+    ("publish_rosters", jobs.publish_rosters, reports.BUILD_ROSTERS_SQL),
+    ("publish_player_games", jobs.publish_player_games, reports.BUILD_PLAYER_GAMES_SQL),
     ("rank_position", flagship.rank_position, reports.RANK_POSITION_SQL),
     ("filter_wins", flagship.filter_wins, reports.FILTER_WINS_SQL),
     ("count_games", flagship.count_games, reports.COUNT_GAMES_SQL),
