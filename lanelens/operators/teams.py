@@ -6,15 +6,13 @@ present, so repeated statistics rows multiply and one anonymous roster row
 pairs with the anonymous statistics rows of both sides.  A team is a
 (match_id, side) group of exactly five joined rows.
 
-Two shapes of the join exist:
-
-* ``joined_rows`` keeps one output row per joined pair; it is the plain
-  equi-join, whose hot keys adaptive execution splits across tasks.
-* ``ranked_rows`` only needs complete teams, so it first collapses identical
-  statistics rows into one row with a ``copies`` count (combined map-side).
-  Team sizes are sums of copies, only teams of exactly five survive, and
-  only then are copies expanded, at most five per team.  A block of
-  identical rows, however large, therefore never reaches one task whole.
+Identical statistics rows are first collapsed into one row with a
+``copies`` count (combined map-side), and the join, the team sizes (sums of
+copies), the complete-team and complete-match filters and the sorts all run
+on these collapsed rows.  Copies are expanded only as the last, narrow step
+(``expand_copies``); for ranking, only after the team filter has kept teams
+of exactly five rows.  A block of identical rows, however large, is
+therefore never shuffled or sorted as individual rows.
 """
 
 from __future__ import annotations
@@ -27,6 +25,7 @@ from lanelens.schemas import STAT_COLUMNS, TEAM_SIZE
 
 STAT_ROW_COLUMNS = ("match_id", "account_id", "player_slot", "hero_id", *STAT_COLUMNS)
 JOINED_COLUMNS = ("match_id", "account_id", "side", "win", "player_slot", *STAT_COLUMNS)
+ROSTER_KEY_COLUMNS = ("match_id", "account_id", "side", "win")
 
 
 def scoring_stats(player_stats: DataFrame) -> DataFrame:
@@ -37,15 +36,40 @@ def scoring_stats(player_stats: DataFrame) -> DataFrame:
                    & stats_present()))
 
 
+def _copies(df: DataFrame) -> F.Column:
+    return F.col("copies") if "copies" in df.columns else F.lit(1).cast("bigint")
+
+
+def joined_pairs(roster: DataFrame, player_stats: DataFrame) -> DataFrame:
+    """Roster rows joined with collapsed statistics: one row per distinct pair.
+
+    ``copies`` is how many identical statistics rows the pair stands for.
+    Later steps (team sizes, semi-joins, sorts) work on these rows, so a
+    block of identical rows is never shuffled; ``expand_copies`` restores
+    one row per joined pair as the last, narrow step.
+    """
+    stats = collapsed_stats(player_stats)
+    return (roster.select(*ROSTER_KEY_COLUMNS)
+            .join(stats, ["match_id", "account_id"], "inner")
+            .select(*JOINED_COLUMNS, "hero_id", "copies"))
+
+
+def expand_copies(pairs: DataFrame) -> DataFrame:
+    """One row per joined pair: each row repeated ``copies`` times, in place."""
+    if "copies" not in pairs.columns:
+        return pairs
+    return (pairs.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+            .drop("copy", "copies"))
+
+
 def joined_rows(roster: DataFrame, player_stats: DataFrame) -> DataFrame:
     """Every (roster row, statistics row) pair with equal match_id and account_id."""
-    return (roster.join(scoring_stats(player_stats), ["match_id", "account_id"], "inner")
-            .select(*JOINED_COLUMNS))
+    return expand_copies(joined_pairs(roster, player_stats)).select(*JOINED_COLUMNS)
 
 
 def team_sizes(joined: DataFrame) -> DataFrame:
-    """Joined rows per (match_id, side); partial aggregation absorbs hot keys."""
-    return joined.groupBy("match_id", "side").agg(F.count(F.lit(1)).alias("players"))
+    """Joined rows per (match_id, side), counting copies; combined map-side."""
+    return joined.groupBy("match_id", "side").agg(F.sum(_copies(joined)).cast("bigint").alias("players"))
 
 
 def team_size_having(joined: DataFrame) -> DataFrame:
@@ -62,7 +86,7 @@ def semi_join_complete_matches(joined: DataFrame) -> DataFrame:
 def keep_complete_teams(joined: DataFrame) -> DataFrame:
     """Joined rows of (match_id, side) groups of exactly five rows."""
     complete = team_size_having(joined).select("match_id", "side")
-    return joined.join(complete, ["match_id", "side"], "left_semi").select(*JOINED_COLUMNS)
+    return joined.join(complete, ["match_id", "side"], "left_semi").select(*joined.columns)
 
 
 def collapsed_stats(player_stats: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lanelens.functions.outcome import flag_text
 from lanelens.operators import reshape as RS
+from lanelens.operators import teams as TM
 from lanelens.plans import flagship as FL
 from lanelens.plans.flagship import RANKED_ROWS_SQL_CTE
 from lanelens.schemas import STAT_COLUMNS
@@ -28,17 +29,21 @@ def export_rosters(spark: SparkSession, folder: str, target: str | None = None)
 
 
 def player_game_lines(player_games: DataFrame) -> DataFrame:
-    """Player games -> comma-joined lines in global (match_id, account_id) order."""
+    """Player games -> comma-joined lines in global (match_id, account_id) order.
+
+    Rows may carry a ``copies`` count; they are sorted first and expanded in
+    place afterwards, so repeated rows never skew the range partitions.
+    """
     fields = [F.col("match_id").cast("string"), F.col("account_id").cast("string"), F.col("side"),
               flag_text("win"), *[F.col(c).cast("string") for c in STAT_COLUMNS]]
-    return (player_games.orderBy("match_id", "account_id")
-            .select(F.concat_ws(",", *fields).alias("value")))
+    ordered = player_games.orderBy("match_id", "account_id")
+    return TM.expand_copies(ordered).select(F.concat_ws(",", *fields).alias("value"))
 
 
 def export_player_games(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Headerless CSV of player games, globally ordered by match and account."""
     path = target or run_folder(spark, "player_games_csv")
-    TXT.write_lines(player_game_lines(FL.build_player_games(spark, folder)), path)
+    TXT.write_lines(player_game_lines(FL.complete_match_pairs(spark, folder)), path)
     return TXT.scan_text_lines(spark, path)
 
 

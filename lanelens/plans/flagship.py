@@ -26,9 +26,14 @@ def roster(spark: SparkSession, folder: str) -> DataFrame:
     return R.distinct_roster(R.build_rosters(tables.match_dump(spark, folder)))
 
 
+def pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Roster rows joined with collapsed statistics (one row per distinct pair, with copies)."""
+    return TM.joined_pairs(roster(spark, folder), tables.player_stats(spark, folder))
+
+
 def joined(spark: SparkSession, folder: str) -> DataFrame:
     """Roster rows joined with every matching statistics row."""
-    return TM.joined_rows(roster(spark, folder), tables.player_stats(spark, folder))
+    return TM.expand_copies(pairs(spark, folder)).select(*TM.JOINED_COLUMNS)
 
 
 def ranked(spark: SparkSession, folder: str, descending: bool = False) -> DataFrame:
@@ -92,29 +97,36 @@ def join_player_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def team_size_having(spark: SparkSession, folder: str) -> DataFrame:
-    return TM.team_size_having(joined(spark, folder))
+    return TM.team_size_having(pairs(spark, folder))
+
+
+def complete_match_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Collapsed joined rows of matches with at least one complete side."""
+    return TM.semi_join_complete_matches(pairs(spark, folder))
 
 
 def semi_join_complete_matches(spark: SparkSession, folder: str) -> DataFrame:
-    return TM.semi_join_complete_matches(joined(spark, folder))
+    return TM.expand_copies(complete_match_pairs(spark, folder)).select(*TM.JOINED_COLUMNS)
 
 
 def keep_complete_teams(spark: SparkSession, folder: str) -> DataFrame:
-    return TM.keep_complete_teams(joined(spark, folder))
+    return TM.expand_copies(TM.keep_complete_teams(pairs(spark, folder))).select(*TM.JOINED_COLUMNS)
 
 
 def sort_player_games(spark: SparkSession, folder: str) -> DataFrame:
     """Complete-match joined rows in global (match_id, account_id) order.
 
-    ``orderBy`` range-partitions on the sort key, so the order holds across
-    partitions and the sort scales out.
+    ``orderBy`` range-partitions the collapsed rows on the sort key, so the
+    order holds across partitions and the sort scales out; repeated rows are
+    expanded after the sort, in place, which keeps the order.
     """
-    return semi_join_complete_matches(spark, folder).orderBy("match_id", "account_id")
+    ordered = complete_match_pairs(spark, folder).orderBy("match_id", "account_id")
+    return TM.expand_copies(ordered).select(*TM.JOINED_COLUMNS)
 
 
 def build_player_games(spark: SparkSession, folder: str) -> DataFrame:
     """Roster rows with the five statistics, for matches with a complete side."""
-    return semi_join_complete_matches(spark, folder).select(*R.ROSTER_COLUMNS, *TM.STAT_COLUMNS)
+    return TM.expand_copies(complete_match_pairs(spark, folder)).select(*R.ROSTER_COLUMNS, *TM.STAT_COLUMNS)
 
 
 def build_rosters(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,8 +4,9 @@
   into seat rows (written as the roster table), with the rejected match
   rows quarantined and the rosters exported as space-delimited lines.
 * ``publish_player_games``: roster rows with statistics for matches with a
-  complete side, written as a table and exported as comma-separated lines
-  ordered by match and account.
+  complete side, written as a table (identical rows stored once with a
+  ``copies`` count) and exported as comma-separated lines ordered by match
+  and account.
 
 Each output is computed once: the main table is written first and the
 other outputs are derived from what was written.
@@ -55,9 +56,9 @@ def publish_player_games(spark: SparkSession, folder: str, target: str | None =
     """
     target = target or run_folder(spark, "player_games")
     roster = R.distinct_roster(R.build_rosters(read_match_dump(spark, folder)))
-    joined = TM.joined_rows(roster, tables.player_stats(spark, folder))
-    games = TM.semi_join_complete_matches(joined).select(*R.ROSTER_COLUMNS, *TM.STAT_COLUMNS)
-    games.write.mode("overwrite").parquet(f"{target}/player_games")
+    pairs = TM.semi_join_complete_matches(TM.joined_pairs(roster, tables.player_stats(spark, folder)))
+    pairs.select(*R.ROSTER_COLUMNS, *TM.STAT_COLUMNS, "copies").write.mode("overwrite").parquet(
+        f"{target}/player_games")
     written = spark.read.parquet(f"{target}/player_games")
     TXT.write_lines(player_game_lines(written), f"{target}/export")
-    return written
+    return TM.expand_copies(written)
