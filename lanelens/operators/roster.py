@@ -14,27 +14,47 @@ from pyspark.sql import functions as F
 
 from lanelens.functions.outcome import radiant_won, side_of_slot, side_won
 from lanelens.functions.roster_json import (
-    full_roster, is_json_object, parse_pgroup, pgroup_keys, seat,
+    is_json_object, parse_pgroup, parsed_ok, pgroup_keys, seat,
 )
-from lanelens.operators.matches import current_matches, full_lobby, ranked_mode
+from lanelens.operators.matches import current_matches, full_lobby, latest_per_match, ranked_mode
 from lanelens.schemas import RADIANT_SLOTS, ROSTER_SLOTS
 
 ROSTER_COLUMNS = ("match_id", "account_id", "side", "win")
 
 
-def _seat_structs(parsed: Column, won: Column) -> Column:
-    complete = full_roster(parsed)
+def compact_roster(parsed: Column) -> Column:
+    """Parsed pgroup -> compact record: ``ok`` and (account_id, hero_id) per fixed slot."""
+    fields = [F.struct(seat(parsed, s).getField("account_id").alias("account_id"),
+                       seat(parsed, s).getField("hero_id").alias("hero_id")).alias(f"slot_{s}")
+              for s in ROSTER_SLOTS]
+    return F.struct(parsed_ok(parsed).alias("ok"), *fields)
+
+
+def with_compact_roster(matches: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """Replace the pgroup text by its compact record ``roster``.
+
+    The text is parsed once per row into a column first; the compact record
+    then reads fields of that column.
+    """
+    parsed = matches.select(*keep, parse_pgroup("pgroup").alias("pg"))
+    return parsed.select(*keep, compact_roster(F.col("pg")).alias("roster"))
+
+
+def _seat_structs(roster: Column, won: Column) -> Column:
+    slots = [roster.getField(f"slot_{s}") for s in ROSTER_SLOTS]
+    complete = roster.getField("ok")
+    for slot in slots:
+        complete = complete & slot.getField("account_id").isNotNull()
     seats = []
-    for s in ROSTER_SLOTS:
+    for s, e in zip(ROSTER_SLOTS, slots):
         radiant = s in RADIANT_SLOTS
-        e = seat(parsed, s)
         seats.append(F.struct(
             F.lit(s).cast("int").alias("player_slot"),
             e.getField("account_id").alias("account_id"),
             e.getField("hero_id").alias("hero_id"),
             F.lit("r" if radiant else "d").alias("side"),
             (won if radiant else ~won).alias("win"),
-            complete.alias("complete"),
+            F.coalesce(complete, F.lit(False)).alias("complete"),
         ))
     return F.array(*seats)
 
@@ -42,26 +62,34 @@ def _seat_structs(parsed: Column, won: Column) -> Column:
 def roster_seats(matches: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Ten seat rows per match whose pgroup holds all ten slots with accounts.
 
-    Input: one row per match with match_id, radiant_win and pgroup (filters
-    on lobby and mode already applied).  Output columns: match_id,
-    player_slot, account_id, hero_id, side, win, then any ``carry`` columns
-    of the match row.
+    Input: one row per match with match_id, radiant_win and either the
+    pgroup text or its compact ``roster`` record (filters on lobby and mode
+    already applied).  Output columns: match_id, player_slot, account_id,
+    hero_id, side, win, then any ``carry`` columns of the match row.
 
-    pgroup is parsed once per match.  The completeness flag travels inside
-    the generated seats and is tested above the generator, so the optimizer
-    cannot push the test below the parse and repeat the parse per slot.
+    The completeness flag travels inside the generated seats and is tested
+    above the generator, so the optimizer cannot push the test below the
+    parse and repeat the parse per slot.
     """
+    if "roster" not in matches.columns:
+        matches = with_compact_roster(matches, ("match_id", "radiant_win", *carry))
     return (matches
-            .select("match_id", "radiant_win", parse_pgroup("pgroup").alias("pg"), *carry)
-            .select("match_id", F.inline(_seat_structs(F.col("pg"), radiant_won("radiant_win"))), *carry)
+            .select("match_id", F.inline(_seat_structs(F.col("roster"), radiant_won("radiant_win"))), *carry)
             .where(F.col("complete"))
             .drop("complete"))
 
 
 def ranked_matches(match_dump: DataFrame) -> DataFrame:
-    """Current records of full-lobby, mode-1 matches (match_id, radiant_win, pgroup)."""
-    current = current_matches(match_dump)
-    return ranked_mode(full_lobby(current)).select("match_id", "radiant_win", "pgroup")
+    """Current records of full-lobby, mode-1 matches (match_id, radiant_win, roster).
+
+    The roster document is parsed before the shuffle that picks each
+    match's current record, so the shuffle carries the compact record
+    (about a tenth of the JSON text) instead of the text.
+    """
+    compact = with_compact_roster(
+        match_dump, ("match_id", "ingested_at", "radiant_win", "human_players", "game_mode"))
+    current = latest_per_match(compact, ["radiant_win", "human_players", "game_mode", "roster"])
+    return ranked_mode(full_lobby(current)).select("match_id", "radiant_win", "roster")
 
 
 def build_rosters(match_dump: DataFrame) -> DataFrame:
