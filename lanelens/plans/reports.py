@@ -604,3 +604,26 @@ SELECT account_id, side, CAST(count(*) AS BIGINT) AS games, CAST(count_if(win) A
        CAST(count_if(win) AS DOUBLE) / count(*) AS winrate
 FROM ranked GROUP BY account_id, side
 """
+
+
+def hero_role_position_winrates(spark: SparkSession, folder: str) -> DataFrame:
+    """Draft analysis: win rate of each hero role (carry, support, ...) in each position.
+
+    Ranked rows carry the hero of their statistics row; each hero's roles
+    come from the fixed-size catalogue (broadcast) and a row counts once for
+    every role of its hero.  Heroes without catalogue roles are left out.
+    """
+    roles = (tables.heroes(spark, folder)
+             .where(F.col("roles").isNotNull())
+             .select(F.col("hero_id").cast("int").alias("hero_id"), F.explode("roles").alias("role")))
+    ranked = FL.ranked(spark, folder).select("hero_id", "position", "win")
+    return W.position_winrates(ranked.join(F.broadcast(roles), "hero_id"), key=("role", "position"))
+
+
+HERO_ROLE_POSITION_WINRATES_SQL = f"""
+WITH {RANKED_ROWS_SQL_CTE},
+hero_roles AS (SELECT CAST(hero_id AS INTEGER) AS hero_id, unnest(roles) AS role FROM heroes WHERE roles IS NOT NULL)
+SELECT h.role, r.position, CAST(count(*) AS BIGINT) AS games, CAST(count_if(r.win) AS BIGINT) AS wins,
+       CAST(count_if(r.win) AS DOUBLE) / count(*) AS winrate
+FROM ranked r JOIN hero_roles h ON h.hero_id = r.hero_id GROUP BY h.role, r.position
+"""

@@ -64,6 +64,8 @@ CASES = [
      reports.SLOT_AWARE_POSITION_WINRATES_SQL),
     ("hero_matchup_winrates", reports.hero_matchup_winrates, reports.HERO_MATCHUP_WINRATES_SQL),
     ("account_side_winrates", reports.account_side_winrates, reports.ACCOUNT_SIDE_WINRATES_SQL),
+    ("hero_role_position_winrates", reports.hero_role_position_winrates,
+     reports.HERO_ROLE_POSITION_WINRATES_SQL),
     ("ingest_match_lines", text_dump.ingest_match_lines, text_dump.INGEST_MATCH_LINES_SQL),
     ("scan_matches", text_dump.scan_matches, text_dump.SCAN_MATCHES_SQL),
     ("position_winrates_from_text", text_dump.position_winrates_from_text,
