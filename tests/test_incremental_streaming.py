@@ -47,17 +47,38 @@ def test_daily_merges_resume_and_are_idempotent(spark, tmp_path):
     assert reopened.changes("2026-01-08").count() > 0
 
 
+def test_prepared_but_uncommitted_batches_are_redone(spark, tmp_path):
+    folder = _season(spark)
+    md = tables.match_dump(spark, folder)
+    root = str(tmp_path / "store")
+    store = INC.WinrateStore(spark, root, tables.player_stats(spark, folder))
+    INC.merge_daily_batches(store, md, limit=1)
+    # Stop after ranking the pending days but before committing any of them.
+    pending = md.withColumn("batch", INC.day_id(md["ingested_at"])).where("batch > '2026-01-05'")
+    store.prepare(pending)
+    reopened = INC.WinrateStore(spark, root, tables.player_stats(spark, folder))
+    assert reopened.applied() == ["2026-01-05"]
+    assert INC.merge_daily_batches(reopened, md) == 3
+    assert as_multiset(spark_rows(reopened.winrates())) == _batch_answer(spark, folder)
+
+
 def test_stream_of_match_files_equals_batch_and_restarts(spark, tmp_path):
     folder = _season(spark)
     md = tables.match_dump(spark, folder)
     landing = str(tmp_path / "landing")
-    for day in INC.daily_batches(md):
+    days = INC.daily_batches(md)
+    for day in days[:2]:
         INC.day_rows(md, day).coalesce(1).write.mode("append").parquet(landing)
     root = str(tmp_path / "stream")
-    store = winrates.stream_winrates(spark, landing, tables.player_stats(spark, folder), root, files_per_trigger=1)
-    assert as_multiset(spark_rows(store.winrates())) == _batch_answer(spark, folder)
-    again = winrates.stream_winrates(spark, landing, tables.player_stats(spark, folder), root, files_per_trigger=1)
+    stats = tables.player_stats(spark, folder)
+    first = winrates.stream_winrates(spark, landing, stats, root, files_per_trigger=1)
+    assert first.winrates().count() > 0
+    # More files arrive; the restarted stream continues from its checkpoint.
+    for day in days[2:]:
+        INC.day_rows(md, day).coalesce(1).write.mode("append").parquet(landing)
+    again = winrates.stream_winrates(spark, landing, stats, root, files_per_trigger=1)
     assert as_multiset(spark_rows(again.winrates())) == _batch_answer(spark, folder)
+    assert len(again.applied()) == len(days)
     counts = hourly.hourly_match_counts(spark, landing, root=str(tmp_path / "hourly"), files_per_trigger=1)
     assert as_multiset(spark_rows(counts)) == as_multiset(duckdb_rows(folder, hourly.HOURLY_MATCH_COUNTS_SQL))
 
@@ -74,3 +95,13 @@ def test_stream_of_lines_adds_no_row_for_a_repeat(spark, tmp_path):
     assert sorted(r.match_id for r in typed.collect()) == [2300000001, 2300000002]
     quarantine = lines.stream_quarantine(spark, str(tmp_path / "out")).collect()
     assert [r.reason for r in quarantine] == ["field_count"]
+
+
+def test_hourly_counts_stream_counts_each_match_once(spark, tmp_path):
+    folder = _season(spark)
+    md = tables.match_dump(spark, folder)
+    landing = str(tmp_path / "landing")
+    for day in INC.daily_batches(md):
+        INC.day_rows(md, day).coalesce(1).write.mode("append").parquet(landing)
+    counts = hourly.hourly_match_counts(spark, landing, root=str(tmp_path / "hourly"), files_per_trigger=1)
+    assert as_multiset(spark_rows(counts)) == as_multiset(duckdb_rows(folder, hourly.HOURLY_MATCH_COUNTS_SQL))

@@ -51,3 +51,22 @@ def test_flagship_plan_is_jvm_only_and_pruned(spark):
     explained = FL.compute_position_winrates(spark, sf_folder("sf0.01"))._jdf.queryExecution().toString()
     assert "chat" not in explained.split("ReadSchema")[1].split("\n")[0]
     assert "IsNotNull(kills)" in explained
+
+
+def test_sort_merge_plan_shares_the_match_partitioning(spark):
+    """With broadcast off (the large-input plan), the flagship shuffles four times."""
+    folder = sf_folder("sf0.001")
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold",
+                                            "spark.sql.requireAllClusterKeysForCoPartition")}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
+        df = FL.compute_position_winrates(spark, folder)
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        final = plan.split("== Initial Plan ==")[0]
+        assert final.count("Exchange hashpartitioning") == 4
+        assert "SortMergeJoin" in final
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
