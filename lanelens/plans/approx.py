@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lanelens.functions.roster_json import is_json_object
 from lanelens.operators.matches import latest_per_match
 from lanelens.plans import flagship as FL
-from lanelens.schemas import ANONYMOUS_ACCOUNT
+from lanelens.schemas import ANONYMOUS_ACCOUNT, SECONDS_PER_DAY
 from lanelens.sources import tables
 
 # Relative standard deviation of the distinct-count sketch: 1% keeps the
@@ -21,7 +21,6 @@ from lanelens.sources import tables
 DISTINCT_RSD = 0.01
 # Rank accuracy of the quantile sketch: error at most n / 10000.
 QUANTILE_ACCURACY = 10000
-SECONDS_PER_DAY = 86400
 
 
 def _named(account: F.Column) -> F.Column:

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from lanelens.operators import roster as R
 from lanelens.operators import teams as TM
 from lanelens.operators.matches import full_lobby, ranked_mode
-from lanelens.plans.approx import SECONDS_PER_DAY
+from lanelens.schemas import SECONDS_PER_DAY
 from lanelens.session import run_folder
 from lanelens.sources import served as SV
 from lanelens.sources import tables

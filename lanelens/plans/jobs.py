@@ -21,10 +21,10 @@ from lanelens.operators import roster as R
 from lanelens.operators import teams as TM
 from lanelens.plans.exports import player_game_lines
 from lanelens.plans.quality import match_dump_issues
+from lanelens.schemas import MATCH_ROW_SCHEMA
 from lanelens.session import run_folder
 from lanelens.sources import tables
 from lanelens.sources import text as TXT
-from lanelens.streaming.winrates import MATCH_ROW_SCHEMA
 
 
 def read_match_dump(spark: SparkSession, folder: str) -> DataFrame:

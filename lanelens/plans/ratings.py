@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 
 from lanelens.operators.matches import full_lobby, latest_per_match, ranked_mode
 from lanelens.operators.roster import roster_seats
-from lanelens.plans.approx import SECONDS_PER_DAY
-from lanelens.schemas import ANONYMOUS_ACCOUNT
+from lanelens.schemas import ANONYMOUS_ACCOUNT, SECONDS_PER_DAY
 from lanelens.session import materialize, run_folder
 from lanelens.sources import tables
 

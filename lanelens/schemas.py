@@ -58,6 +58,10 @@ MATCH_FIELDS = (
     ("pgroup", T.StringType()),
 )
 MATCH_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in MATCH_FIELDS])
+# A row of the typed match dump: the 27 columns and when the row was loaded.
+MATCH_ROW_SCHEMA = T.StructType(MATCH_SCHEMA.fields + [T.StructField("ingested_at", T.TimestampType(), True)])
+
+SECONDS_PER_DAY = 86400
 
 # The 56 columns of the player statistics dump, in dump order.
 _PLAYER_INT_COLUMNS = (

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lanelens.session import run_folder
-from lanelens.streaming.winrates import MATCH_ROW_SCHEMA
+from lanelens.schemas import MATCH_ROW_SCHEMA
 
 LATENESS = "11 days"
 

@@ -12,15 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import types as T
-
 from lanelens.plans.incremental import WinrateStore
-from lanelens.schemas import MATCH_SCHEMA
+from lanelens.schemas import MATCH_ROW_SCHEMA
 from lanelens.session import run_folder
 from lanelens.sources import tables
 
-MATCH_ROW_SCHEMA = T.StructType(MATCH_SCHEMA.fields + [T.StructField("ingested_at", T.TimestampType())])
-
 
 def stream_winrates(spark: SparkSession, source: str, player_stats: DataFrame, root: str,
                     files_per_trigger: int | None = None) -> WinrateStore:
