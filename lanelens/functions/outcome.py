@@ -33,8 +33,8 @@ def side_won(side: str | Column, radiant_win: str | Column = "radiant_win") -> C
 
 
 def text_flag(col: str | Column) -> Column:
-    """General flag reading: trimmed, case-free true/false words and digits, else null."""
-    c = F.lower(F.trim(_col(col)))
+    """General flag reading: white space trimmed, case-free true/false words and digits, else null."""
+    c = F.lower(F.regexp_replace(_col(col), "\\A\\s+|\\s+\\z", ""))
     return (F.when(c.isin(*TRUE_FLAGS), F.lit(True))
              .when(c.isin(*FALSE_FLAGS), F.lit(False))
              .otherwise(F.lit(None).cast("boolean")))

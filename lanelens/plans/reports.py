@@ -80,9 +80,10 @@ def cast_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 CAST_FIELDS_SQL = """
 SELECT radiant_win,
-       CASE WHEN lower(trim(radiant_win)) IN ('t', 'true', 'y', 'yes', '1') THEN true
-            WHEN lower(trim(radiant_win)) IN ('f', 'false', 'n', 'no', '0') THEN false END AS flag
-FROM (SELECT DISTINCT radiant_win FROM match_dump)
+       CASE WHEN t IN ('t', 'true', 'y', 'yes', '1') THEN true
+            WHEN t IN ('f', 'false', 'n', 'no', '0') THEN false END AS flag
+FROM (SELECT radiant_win, lower(regexp_replace(radiant_win, '^\\s+|\\s+$', '', 'g')) AS t
+      FROM (SELECT DISTINCT radiant_win FROM match_dump))
 """
 
 

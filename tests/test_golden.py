@@ -188,3 +188,9 @@ def test_roster_operators_compose(spark):
     assert wide.account_0 == 11 and wide.side_132 == "d" and wide.win_0 is True and wide.win_128 is False
     assert TM.team_size_having(TM.joined_rows(R.distinct_roster(seats), spark.read.parquet(
         f"{folder}/player_stats.parquet"))).count() == 0
+
+
+def test_flag_reader_trims_any_white_space(spark):
+    from lanelens.functions.outcome import text_flag
+    df = spark.createDataFrame([("\tT\n",), (" 1 ",), ("yes",), ("No",), ("x",), ("",), (None,)], "v string")
+    assert [r[0] for r in df.select(text_flag("v")).collect()] == [True, True, True, False, None, None, None]
