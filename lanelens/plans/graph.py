@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lanelens.plans import flagship as FL
 from lanelens.schemas import ANONYMOUS_ACCOUNT
-from lanelens.session import materialize, run_folder
+from lanelens.session import completed_parts, materialize, run_folder
 
 MAX_ROUNDS = 64
 
@@ -65,11 +65,20 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     """(account_id, component): the smallest node id of each node's component.
 
     Each round's edge list is written under ``work`` (a fresh folder under
-    the checkpoint root by default) and read back, cutting the lineage.
+    the checkpoint root by default) and read back, cutting the lineage;
+    calling again with the same ``work`` resumes after the last round.
     """
-    work = work or run_folder(nodes.sparkSession, "components")
-    current = materialize(edges, f"{work}/round=0")
-    for i in range(1, max_rounds + 1):
+    spark = nodes.sparkSession
+    work = work or run_folder(spark, "components")
+    rounds = sorted(int(v) for v in completed_parts(spark, work, "round"))
+    if rounds:
+        # Resume from the last round written completely by an earlier run.
+        start = rounds[-1]
+        current = spark.read.parquet(f"{work}/round={start}")
+    else:
+        start = 0
+        current = materialize(edges, f"{work}/round=0")
+    for i in range(start + 1, max_rounds + 1):
         nxt = materialize(_small_star(_large_star(current)), f"{work}/round={i}")
         if _same(nxt, current):
             current = nxt

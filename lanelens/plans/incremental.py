@@ -36,7 +36,7 @@ from lanelens.operators import roster as R
 from lanelens.operators import teams as TM
 from lanelens.operators.matches import full_lobby, ranked_mode
 from lanelens.schemas import SECONDS_PER_DAY
-from lanelens.session import run_folder
+from lanelens.session import completed_parts, run_folder
 from lanelens.sources import served as SV
 from lanelens.sources import tables
 
@@ -51,24 +51,8 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def _committed_versions(spark: SparkSession, root: str) -> list[str]:
-    """Batch ids whose served version was written completely, in batch order.
-
-    A version folder counts only once Spark's output committer has written
-    its ``_SUCCESS`` marker, so a write cut short by a failure is ignored.
-    Listing goes through the Hadoop file system of the path (local, HDFS or
-    an object store), without a Spark job.
-    """
-    jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(f"{root}/versions")
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(base):
-        return []
-    found = []
-    for status in fs.listStatus(base):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(name[2:])
-    return sorted(found)
+    """Batch ids whose served version was written completely, in batch order."""
+    return completed_parts(spark, f"{root}/versions", "v")
 
 
 class WinrateStore:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from lanelens.operators.matches import full_lobby, latest_per_match, ranked_mode
 from lanelens.operators.roster import roster_seats
 from lanelens.schemas import ANONYMOUS_ACCOUNT, SECONDS_PER_DAY
-from lanelens.session import materialize, run_folder
+from lanelens.session import completed_parts, is_complete, materialize, run_folder
 from lanelens.sources import tables
 
 BASE_RATING = 1500.0
@@ -60,15 +60,26 @@ def _period_update(seats: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def strength_ratings(seats: DataFrame, work: str) -> DataFrame:
-    """Ratings after processing every period in order."""
+    """Ratings after processing every period in order.
+
+    Calling again with the same ``work`` folder resumes after the last
+    period whose ratings were written completely.
+    """
     spark = seats.sparkSession
-    seats.write.mode("overwrite").partitionBy("period").parquet(f"{work}/seats")
+    if not is_complete(spark, f"{work}/seats"):
+        seats.write.mode("overwrite").partitionBy("period").parquet(f"{work}/seats")
     stored = spark.read.parquet(f"{work}/seats")
     # The loop runs over time periods, whose number depends on the time span
     # covered, not on the data volume; each period is a distributed job.
     periods = [r["period"] for r in stored.select("period").distinct().orderBy("period").collect()]
+    done = {int(v) for v in completed_parts(spark, f"{work}/ratings", "period")}
     ratings = spark.createDataFrame([], "account_id bigint, rating double, games bigint, last_period bigint")
+    finished = [p for p in periods if p in done]
+    if finished:
+        ratings = spark.read.parquet(f"{work}/ratings/period={finished[-1]}")
     for p in periods:
+        if p in done:
+            continue
         update = _period_update(stored.where(F.col("period") == p).drop("period"), ratings)
         merged = (ratings.join(update, "account_id", "full_outer")
                   .select("account_id",

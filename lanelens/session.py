@@ -60,3 +60,32 @@ def materialize(df, path: str):
     """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def completed_parts(spark: SparkSession, folder: str, key: str) -> list[str]:
+    """Values ``v`` of the ``key=v`` sub-folders of ``folder`` that were written completely.
+
+    A sub-folder counts once Spark's output committer wrote its ``_SUCCESS``
+    marker.  Listing goes through the Hadoop file system of the path (local,
+    HDFS or an object store), without a Spark job.  Values come back sorted
+    as text.
+    """
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(base):
+        return []
+    found = []
+    prefix = f"{key}="
+    for status in fs.listStatus(base):
+        name = status.getPath().getName()
+        if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found.append(name[len(prefix):])
+    return sorted(found)
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """True when a Spark write to ``folder`` finished (its ``_SUCCESS`` marker exists)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)

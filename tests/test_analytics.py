@@ -121,3 +121,26 @@ def test_ratings_reward_winners(spark, tmp_path):
     assert abs(sum(out[x].rating for x in a + b) - 1500 * 10) < 1e-6
     assert len({round(out[x].rating, 9) for x in a}) == 1
     assert RADIANT_SLOTS == (0, 1, 2, 3, 4)
+
+
+def test_ratings_and_components_resume_from_written_iterations(spark, tmp_path):
+    import datetime as dt
+    import shutil
+    a, b = [1, 2, 3, 4, 5], [6, 7, 8, 9, 10]
+    start = dt.datetime(2026, 1, 5, 12, tzinfo=dt.timezone.utc)
+    matches = [match_row(10 + d, a + b, "t" if d % 2 else "f", ingested_at=start + dt.timedelta(days=d))
+               for d in range(4)]
+    folder = write_tables(spark, matches, [])
+    work = tmp_path / "r"
+    full = {r.account_id: r.rating for r in ratings.team_strength_ratings(spark, folder, work=str(work)).collect()}
+    # Forget the last two periods, as if the job had stopped after the second.
+    periods = sorted(p.name for p in (work / "ratings").iterdir() if p.name.startswith("period="))
+    for name in periods[2:]:
+        shutil.rmtree(work / "ratings" / name)
+    resumed = {r.account_id: r.rating for r in ratings.team_strength_ratings(spark, folder, work=str(work)).collect()}
+    assert resumed == full
+    nodes, edges = graph.team_star_edges(FL.build_rosters(spark, folder))
+    cwork = str(tmp_path / "cc")
+    first = {r.account_id: r.component for r in graph.connected_components(nodes, edges, work=cwork).collect()}
+    again = {r.account_id: r.component for r in graph.connected_components(nodes, edges, work=cwork).collect()}
+    assert first == again == {x: 1 for x in a} | {x: 6 for x in b}
