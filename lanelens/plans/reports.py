@@ -60,9 +60,18 @@ def dedupe_match_dump(spark: SparkSession, folder: str, target: str | None = Non
     return spark.read.parquet(path)
 
 
-def sql_over_view(spark: SparkSession, folder: str) -> DataFrame:
-    """Matches and dump rows per game mode, answered in SQL over a named view."""
-    tables.match_dump(spark, folder).createOrReplaceTempView("match_dump")
+def sql_over_view(spark: SparkSession, folder: str, cache: bool = False) -> DataFrame:
+    """Matches and dump rows per game mode, answered in SQL over a named view.
+
+    With ``cache`` the columns the question reads are kept in memory (and
+    spilled to disk) for further questions over the same view; the caller
+    unpersists them.  Without it the view is a plain scan that Catalyst
+    prunes to those columns.
+    """
+    md = tables.match_dump(spark, folder)
+    if cache:
+        md = md.select("match_id", "game_mode").cache()
+    md.createOrReplaceTempView("match_dump")
     return spark.sql(GAME_MODE_COUNTS_SQL)
 
 

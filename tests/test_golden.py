@@ -194,3 +194,11 @@ def test_flag_reader_trims_any_white_space(spark):
     from lanelens.functions.outcome import text_flag
     df = spark.createDataFrame([("\tT\n",), (" 1 ",), ("yes",), ("No",), ("x",), ("",), (None,)], "v string")
     assert [r[0] for r in df.select(text_flag("v")).collect()] == [True, True, True, False, None, None, None]
+
+
+def test_sql_over_cached_view(spark):
+    from tests.support import sf_folder, duckdb_rows, assert_same_rows
+    folder = sf_folder("sf0.001")
+    df = reports.sql_over_view(spark, folder, cache=True)
+    assert_same_rows(df, duckdb_rows(folder, reports.GAME_MODE_COUNTS_SQL))
+    spark.catalog.dropTempView("match_dump")
