@@ -15,8 +15,9 @@ one micro-batch of a stream).  Merging a batch:
 The store lives in one folder:
 
 * ``batches/batch=<b>/``  the matches batch b made current (kind 'match':
-  match_id, ingested_at, the batch it replaced) and their ranked rows
-  (kind 'rank': match_id, account_id, position, win)
+  match_id, ingested_at, the batch it replaced), their ranked rows (kind
+  'rank': match_id, account_id, position, win) and the ranked rows of the
+  records they replace (kind 'unrank')
 * ``versions/v=<b>/``     the served table after batch b, with a ``changed``
   flag on the rows the batch changed (the published changes)
 
@@ -106,26 +107,42 @@ class WinrateStore:
             self._stats = self.spark.read.parquet(path)
         return self._stats
 
-    def _entries(self, current: DataFrame) -> DataFrame:
-        """Index and ranked rows of the records that become current, per batch.
+    def _entries(self, current: DataFrame, committed: DataFrame | None) -> DataFrame:
+        """Index, ranked rows and retractions of the records that become current.
 
         ``current`` has one row per (batch, match) record that becomes the
         match's current record, with the batch it replaces (prior_batch).
+        Retractions (kind 'unrank') are the ranked rows of the replaced
+        record, filed under the replacing batch, so committing a batch reads
+        only its own partition.
         """
         matches = ranked_mode(full_lobby(current)).select("batch", "match_id", "radiant_win", "pgroup")
         seats = R.roster_seats(matches, carry=("batch",))
         roster = seats.select("batch", *R.ROSTER_COLUMNS).distinct()
         pairs = roster.join(self._collapsed(), ["match_id", "account_id"], "inner")
-        ranked = TM.rank_teams(TM.complete_pairs(pairs, team=("batch", "match_id", "side")),
-                               team=("batch", "match_id", "side"))
+        team = ("batch", "match_id", "side")
+        ranked = (TM.rank_teams(TM.complete_pairs(pairs, team=team), team=team)
+                  .select("batch", "match_id", "account_id", "position", "win"))
+        prior_ranks = ranked
+        if committed is not None:
+            prior_ranks = ranked.unionByName(committed.where(F.col("kind") == "rank")
+                                             .select("batch", "match_id", "account_id", "position", "win"))
+        replaced = current.where(F.col("prior_batch").isNotNull()).select(
+            "match_id", F.col("batch").alias("by_batch"), F.col("prior_batch").alias("batch"))
+        retracted = prior_ranks.join(replaced, ["match_id", "batch"]).select(
+            F.col("by_batch").alias("batch"), "match_id", "account_id", "position", "win")
+
+        def entry(df: DataFrame, kind: str) -> DataFrame:
+            return df.select(
+                "batch", F.lit(kind).alias("kind"), "match_id",
+                F.lit(None).cast("timestamp").alias("ingested_at"), F.lit(None).cast("string").alias("prior_batch"),
+                "account_id", "position", "win")
+
         index = current.select(
             "batch", F.lit("match").alias("kind"), "match_id", "ingested_at", "prior_batch",
             F.lit(None).cast("bigint").alias("account_id"), F.lit(None).cast("int").alias("position"),
             F.lit(None).cast("boolean").alias("win"))
-        ranks = ranked.select(
-            "batch", F.lit("rank").alias("kind"), "match_id", F.lit(None).cast("timestamp").alias("ingested_at"),
-            F.lit(None).cast("string").alias("prior_batch"), "account_id", "position", "win")
-        return index.unionByName(ranks)
+        return index.unionByName(entry(ranked, "rank")).unionByName(entry(retracted, "unrank"))
 
     def prepare(self, rows: DataFrame) -> None:
         """Rank the records of many pending batches in one distributed job.
@@ -133,9 +150,10 @@ class WinrateStore:
         ``rows`` are match rows with a ``batch`` column (all batches after
         the last committed one).  A window over each match, ordered by
         batch, decides which batch rows become the match's current record
-        and which earlier batch each one replaces; the index entries and
-        ranked rows of every pending batch are then written at once,
-        partitioned by batch.  Only the batches' partitions are replaced.
+        and which earlier batch each one replaces; the index entries, ranked
+        rows and retractions of every pending batch are then written at
+        once, partitioned by batch.  Only the batches' partitions are
+        replaced.
         """
         done = self.applied()
         candidates = (rows.groupBy("match_id", "batch")
@@ -162,7 +180,7 @@ class WinrateStore:
         current = (marked.withColumn("prior_batch", replaced)
                    .where("becomes_current")
                    .select("batch", "match_id", "ingested_at", *MATCH_COLUMNS, "prior_batch"))
-        (self._entries(current).write.mode("overwrite")
+        (self._entries(current, committed).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch").parquet(f"{self.root}/batches"))
 
@@ -194,25 +212,16 @@ class WinrateStore:
 
     def _commit(self, batch: str, done: list[str]) -> None:
         """Apply the prepared entries of ``batch`` to the served table and commit it."""
-        committed = self._committed_batches(done)
         path = f"{self.root}/batches/batch={batch}"
         if not _path_exists(self.spark, path):
             # Every row of the batch was older than the match's current record.
             self._write_version(batch, done, None)
             return
-        mine = self.spark.read.parquet(path)
-        delta = mine.where(F.col("kind") == "rank").select(
-            "account_id", "position", F.lit(1).alias("g"), F.col("win").cast("int").alias("w"))
-        if committed is not None:
-            replaced = mine.where((F.col("kind") == "match") & F.col("prior_batch").isNotNull()).select(
-                "match_id", F.col("prior_batch").alias("batch"))
-            removed = (committed.where(F.col("kind") == "rank")
-                       .join(replaced, ["match_id", "batch"], "left_semi")
-                       .select("account_id", "position", F.lit(-1).alias("g"),
-                               (-F.col("win").cast("int")).alias("w")))
-            delta = delta.unionByName(removed)
-        delta = delta.groupBy("account_id", "position").agg(
-            F.sum("g").cast("bigint").alias("dg"), F.sum("w").cast("bigint").alias("dw"))
+        mine = self.spark.read.parquet(path).where(F.col("kind").isin("rank", "unrank"))
+        sign = F.when(F.col("kind") == "rank", F.lit(1)).otherwise(F.lit(-1))
+        delta = (mine.groupBy("account_id", "position")
+                 .agg(F.sum(sign).cast("bigint").alias("dg"),
+                      F.sum(sign * F.col("win").cast("int")).cast("bigint").alias("dw")))
         self._write_version(batch, done, delta)
 
     def _write_version(self, batch: str, done: list[str], delta: DataFrame | None) -> None:
