@@ -57,7 +57,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _same(a: DataFrame, b: DataFrame) -> bool:
-    return a.subtract(b).isEmpty() and b.subtract(a).isEmpty()
+    """Whether two distinct edge lists are equal, checked in one job."""
+    return a.subtract(b).unionByName(b.subtract(a)).isEmpty()
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS,
