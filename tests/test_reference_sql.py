@@ -92,3 +92,11 @@ def test_job_matches_reference_sql(spark, folder_name, name, job, sql):
     if not os.path.isdir(folder):
         pytest.skip(f"{folder_name} tables not present")
     assert_same_rows(job(spark, folder), duckdb_rows(folder, sql))
+
+
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_job_plan_stays_in_the_jvm(spark, name, job, sql):
+    """No Python evaluation and no Cartesian product in any job's physical plan."""
+    plan = job(spark, sf_folder("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert node not in plan, f"{name}: {node}"
