@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lanelens.sources.tables import read_table
 
 #: Bytes of text that the vectorised functions handle at a time; one longer text is handled alone.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 21
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
