@@ -21,7 +21,7 @@ from lanelens.llm.words import PLACES, hash_runs, mix, owners, runs
 from lanelens.sources.tables import read_table
 
 #: Labelled documents from which the weights are learned, at most.
-SAMPLE_DOCUMENTS = 10_000
+SAMPLE_DOCUMENTS = 8_000
 FEATURE_BITS = 20
 
 # Letters and digits; bytes from 128 on belong to letters outside ASCII.
@@ -86,8 +86,10 @@ def fit_ftrl(examples: list[tuple[int, np.ndarray]], passes: int = 4, rate: floa
 
 def train(sample: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
     """``fit_ftrl`` on a bounded sample of (label, text); its features are found on the executors."""
-    rows = sample.mapInArrow(_distinct_features, "label int, features array<int>").toPandas()
-    return fit_ftrl([(int(label), np.asarray(f, np.int64)) for label, f in zip(rows.label, rows.features, strict=True)])
+    rows = sample.mapInArrow(_distinct_features, "label int, features array<int>").toArrow()
+    # Views of the collected table, so that the driver holds the features once.
+    return fit_ftrl([(label.as_py(), found.values.to_numpy()) for label, found in zip(
+        rows["label"], rows["features"], strict=True)])
 
 
 def _scored(batches: Iterator[pa.RecordBatch], model) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
