@@ -33,7 +33,7 @@ from lanelens.llm.frames import documents, text_slices
 
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 #: Slices kept in a task's cache; it starts anew beyond that.
-CACHE_SLICES = 400_000
+CACHE_SLICES = 200_000
 #: Slices of more bytes are merged one by one with a heap.
 LONG_SLICE = 64
 
@@ -169,7 +169,6 @@ class Vocabulary:
         self.bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
         pairs = {(ranks[t[:k]] << 32) | ranks[t[k:]]: rank for t, rank in ranks.items()
                  for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks}
-        self.pairs = pairs
         keys = np.fromiter(pairs, np.int64, len(pairs))
         order = np.argsort(keys)
         self._place(keys[order], np.fromiter(pairs.values(), np.int64, len(pairs))[order])
@@ -208,7 +207,7 @@ class Vocabulary:
     def _merge_long(self, piece: bytes) -> bytes:
         ids = [int(self.bytes[b]) for b in piece]
         before, after = [*range(-1, len(ids) - 1)], [*range(1, len(ids) + 1)]
-        rank = lambda k: self.pairs.get((ids[k] << 32) | ids[after[k]]) if after[k] < len(ids) else None
+        rank = lambda k: self.ids.get(self.tokens[ids[k]] + self.tokens[ids[after[k]]]) if after[k] < len(ids) else None
         heap = [(r, k) for k in range(len(ids)) if (r := rank(k)) is not None]
         heapq.heapify(heap)
         while heap:

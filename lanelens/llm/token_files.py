@@ -29,7 +29,7 @@ from lanelens.session import run_folder
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
-CACHE_WORDS = 500_000
+CACHE_WORDS = 250_000
 LAYOUT = {
     "parquet.block.size": str(32 << 20),
     "parquet.page.size": str(64 << 10),
