@@ -11,14 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Marker that stands in for a quoted section while the grammar is checked;
-# the dump never contains this control character.
-_QUOTED = "\u0001"
-# One field of a well-formed line once quoted sections are masked: either
-# only masked quoted sections (adjacent ones come from doubled quotes) or
-# plain text without quotes or commas.
-_FIELD = f"(?:{_QUOTED}+|[^{_QUOTED},\"]*)"
-_WELL_FORMED = f"\\A{_FIELD}(?:,{_FIELD})*\\z"
+# A quoted section, emptied, next to anything but a comma, another section or the line's end.
+_MISPLACED_QUOTE = '[^,"]"|"[^,"]'
 _INTEGER = "\\A-?[0-9]+\\z"
 
 
@@ -38,17 +32,20 @@ def char_count(c: str | Column, ch: str) -> Column:
 
 
 def masked_quotes(c: str | Column) -> Column:
-    """The line with each quoted section replaced by a marker character.
+    """The line with each quoted section emptied, its quotes kept.
 
     ``"[^"]*"`` consumes a run of non-quote characters without
     backtracking, so arbitrarily long quoted fields are safe.
     """
-    return F.regexp_replace(_col(c), '"[^"]*"', _QUOTED)
+    return F.regexp_replace(_col(c), '"[^"]*"', '""')
 
 
 def csv_well_formed(c: str | Column) -> Column:
-    """True when every field is plain or fully quoted with doubled inner quotes."""
-    return masked_quotes(c).rlike(_WELL_FORMED)
+    """True when every field is plain or fully quoted with doubled inner quotes.
+
+    One search for a fault, which needs no stack however long the line is.
+    """
+    return (char_count(c, '"') % 2 == 0) & ~masked_quotes(c).rlike(_MISPLACED_QUOTE)
 
 
 def csv_field_count(c: str | Column) -> Column:

@@ -35,7 +35,9 @@ def parse_lines(lines: DataFrame, column: str = "value") -> DataFrame:
     """
     line = TX.drop_trailing_cr(column)
     staged = lines.select(line.alias("line"))
-    fields = F.from_csv(F.col("line"), _RAW_DDL, _CSV_OPTIONS)
+    # The parser has a limit of columns, so it only gets lines that have a match's.
+    fits = TX.csv_field_count("line") == len(MATCH_FIELDS)
+    fields = F.from_csv(F.when(fits, F.col("line")), _RAW_DDL, _CSV_OPTIONS)
     checked = staged.select(
         "line",
         (TX.char_count("line", '"') % 2 == 0).alias("balanced"),

@@ -44,13 +44,13 @@ def approx_daily_active_accounts(spark: SparkSession, folder: str, rsd: float =
     """Estimated distinct named accounts per UTC day of match start.
 
     Every entry of a current pgroup object counts, extra keys included; the
-    account ids are read from the document text in one pass.
+    account ids are read from the document text in one pass.  A day whose
+    rosters name no account has 0.
     """
     current = latest_per_match(tables.match_dump(spark, folder), ["start_time", "pgroup"])
-    entries = (current.where(is_json_object("pgroup"))
-               .select(utc_day(F.col("start_time")).alias("day"),
-                       F.explode(F.regexp_extract_all("pgroup", F.lit('"account_id"\\s*:\\s*(-?[0-9]+)'), 1))
-                       .alias("account")))
+    accounts = F.regexp_extract_all("pgroup", F.lit('"account_id"\\s*:\\s*(-?[0-9]+)'), 1)
+    entries = current.select(utc_day(F.col("start_time")).alias("day"),
+                             F.explode_outer(F.when(is_json_object("pgroup"), accounts)).alias("account"))
     return (entries.groupBy("day")
             .agg(F.approx_count_distinct(_named(F.col("account").cast("bigint")), rsd).cast("double")
                  .alias("accounts_estimate")))

@@ -200,7 +200,16 @@ class WinrateStore:
     def _committed_batches(self, done: list[str]) -> DataFrame | None:
         if not done:
             return None
-        return self.spark.read.parquet(f"{self.root}/batches").where(F.col("batch").isin(done))
+        # Batches are names: without a declared type Spark reads those like dates or numbers as such.
+        path = f"{self.root}/batches"
+        fields = ", ".join(f"{name} {'string' if name == 'batch' else kind}"
+                           for name, kind in self.spark.read.parquet(path).dtypes)
+        return self.spark.read.schema(fields).parquet(path).where(F.col("batch").isin(done))
+
+    def current_records(self) -> DataFrame:
+        """(match_id, ingested_at) of the record that each merged match has now."""
+        return (self._committed_batches(self.applied()).where(F.col("kind") == "match")
+                .groupBy("match_id").agg(F.max("ingested_at").alias("ingested_at")))
 
     # -- merge -------------------------------------------------------------
     def merge(self, batch: str, rows: DataFrame) -> bool:
@@ -272,25 +281,47 @@ def day_id(ts: F.Column) -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / SECONDS_PER_DAY).cast("int")).cast("string")
 
 
+def late_rows(store: WinrateStore, match_dump: DataFrame) -> DataFrame | None:
+    """Rows of already merged days that the store has not seen and that change a match's current record.
+
+    None when there are none.  Only ids and times are read to find out.
+    """
+    done = store.applied()
+    if not done:
+        return None
+    merged = store.current_records().select("match_id", F.col("ingested_at").alias("merged_at"))
+    unseen = (match_dump.where(day_id(F.col("ingested_at")) <= done[-1][:10]).join(merged, "match_id", "left")
+              .where(F.col("merged_at").isNull() | (F.col("ingested_at") > F.col("merged_at"))).drop("merged_at"))
+    return None if unseen.select("match_id").isEmpty() else unseen
+
+
 def merge_daily_batches(store: WinrateStore, match_dump: DataFrame, limit: int | None = None) -> int:
     """Merge every not-yet-committed day, oldest first; returns how many were merged.
 
     All pending days are ranked together in one job (``prepare``); each day
     is then committed in order, so the served table still passes through
     the state after every day and a stop leaves a resumable store.
+
+    Rows that reached an already merged day since then are merged first, as
+    a further batch named after the last one.
     """
+    late = late_rows(store, match_dump)
+    extra = 0
+    if late is not None:
+        last, _, number = store.applied()[-1].partition("_late")
+        extra = int(store.merge(f"{last}_late{int(number or 0) + 1:06d}", late))
     done = store.applied()
-    days = [d for d in daily_batches(match_dump) if batch_id(d) not in done]
+    days = [d for d in daily_batches(match_dump) if not done or batch_id(d) > done[-1][:10]]
     if limit is not None:
         days = days[:limit]
     if not days:
-        return 0
+        return extra
     lo = F.timestamp_seconds(F.lit(days[0]))
     hi = F.timestamp_seconds(F.lit(days[-1] + SECONDS_PER_DAY))
     pending = (match_dump.where((F.col("ingested_at") >= lo) & (F.col("ingested_at") < hi))
                .withColumn("batch", day_id(F.col("ingested_at"))))
     store.prepare(pending)
-    return store.commit_pending([batch_id(d) for d in days])
+    return extra + store.commit_pending([batch_id(d) for d in days])
 
 
 def incremental_position_winrates(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:

@@ -15,12 +15,14 @@ other outputs are derived from what was written.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lanelens.functions.roster_json import is_json_object
 from lanelens.operators import reshape as RS
 from lanelens.operators import roster as R
 from lanelens.operators import teams as TM
+from lanelens.operators.matches import FULL_LOBBY, RANKED_MODE, latest_per_match
 from lanelens.plans.exports import player_game_lines
-from lanelens.plans.quality import match_dump_issues
 from lanelens.schemas import MATCH_ROW_SCHEMA
 from lanelens.session import run_folder
 from lanelens.sources import tables
@@ -32,18 +34,28 @@ def read_match_dump(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(MATCH_ROW_SCHEMA).parquet(tables.table_path(folder, "match_dump"))
 
 
+def rejected_matches(match_dump: DataFrame, seats: DataFrame) -> DataFrame:
+    """Current match rows without any row in ``seats``, with the ``reason``."""
+    reason = (F.when(~F.col("human_players").eqNullSafe(FULL_LOBBY), "not_full_lobby")
+              .when(~F.col("game_mode").eqNullSafe(RANKED_MODE), "other_game_mode")
+              .when(~is_json_object("pgroup"), "invalid_roster").otherwise("no_seats"))
+    rest = [c for c in match_dump.columns if c not in ("match_id", "ingested_at")]
+    return (latest_per_match(match_dump, rest).join(seats.select("match_id").distinct(), "match_id", "left_anti")
+            .select(*match_dump.columns, reason.alias("reason")))
+
+
 def publish_rosters(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Seat rows of every roster match, with quarantine and export beside them.
 
     Under ``target``: ``rosters/`` (the returned table, overwritten),
-    ``quarantine/`` (match rows failing a check, with the reason) and
+    ``quarantine/`` (current match rows that gave no seats, whole, with the reason) and
     ``export/`` (one headerless space-delimited line of ten seats per match).
     """
     target = target or run_folder(spark, "rosters")
     match_dump = read_match_dump(spark, folder)
     R.build_rosters(match_dump).write.mode("overwrite").parquet(f"{target}/rosters")
     seats = spark.read.parquet(f"{target}/rosters")
-    match_dump_issues(match_dump).write.mode("overwrite").parquet(f"{target}/quarantine")
+    rejected_matches(match_dump, seats).write.mode("overwrite").parquet(f"{target}/quarantine")
     TXT.write_lines(TXT.roster_line(RS.pivot_roster(seats), " "), f"{target}/export")
     return seats
 

@@ -60,7 +60,7 @@ def dedupe_match_dump(spark: SparkSession, folder: str, target: str | None = Non
     return spark.read.parquet(path)
 
 
-def sql_over_view(spark: SparkSession, folder: str, cache: bool = False) -> DataFrame:
+def sql_over_view(spark: SparkSession, folder: str, cache: bool = True) -> DataFrame:
     """Matches and dump rows per game mode, answered in SQL over a named view.
 
     With ``cache`` the columns the question reads are kept in memory (and

@@ -1,33 +1,21 @@
 """Streaming count of matches per start hour and game mode.
 
-Event time is the match start (epoch seconds).  Rows may arrive up to
-about ten days late, so the watermark trails the latest start time by
-eleven days: window and de-duplication state is kept that long and then
-dropped, which bounds the state.  Repeated rows and re-dumps of a match are
-removed by streaming de-duplication on (match_id, game_mode, event time);
-the windowed count runs in update mode and every micro-batch's changed
-counts are upserted into the served table (the latest count per key wins).
+Each micro-batch adds its distinct (match, game mode, start hour) keys to a
+table, partitioned by micro-batch, and the counts are taken from the distinct
+keys of that table.  Rows may arrive in any order and arbitrarily late, or
+carry a start time in the future: nothing is dropped, and a match that is
+dumped again in the same hour counts once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanelens.session import run_folder
 from lanelens.schemas import MATCH_ROW_SCHEMA
+from lanelens.session import run_folder
 
-LATENESS = "11 days"
-
-
-def hourly_counts(rows: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Streaming (window_start, game_mode, matches) in update mode."""
-    timed = (rows.select("match_id", "game_mode", F.timestamp_seconds("start_time").alias("event_time"))
-             .withWatermark("event_time", lateness)
-             .dropDuplicates(["match_id", "game_mode", "event_time"]))
-    return (timed.groupBy(F.window("event_time", "1 hour"), "game_mode")
-            .agg(F.count(F.lit(1)).alias("matches"))
-            .select(F.col("window.start").alias("window_start"), "game_mode", "matches"))
+KEYS = ("match_id", "game_mode", "window_start")
 
 
 def stream_hourly_counts(spark: SparkSession, source: str, root: str,
@@ -35,13 +23,14 @@ def stream_hourly_counts(spark: SparkSession, source: str, root: str,
     reader = spark.readStream.schema(MATCH_ROW_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    counts = hourly_counts(reader.parquet(source))
+    hour = F.timestamp_seconds(F.floor(F.col("start_time") / 3600) * 3600)
+    keys = reader.parquet(source).withColumn("window_start", hour).select(*KEYS)
 
-    def upsert(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(
-            f"{root}/updates/epoch={epoch:012d}")
+    def add(batch: DataFrame, epoch: int) -> None:
+        # A repeated micro-batch replaces what its first attempt wrote.
+        batch.distinct().write.mode("overwrite").parquet(f"{root}/keys/epoch={epoch:012d}")
 
-    query = (counts.writeStream.outputMode("update").foreachBatch(upsert)
+    query = (keys.writeStream.foreachBatch(add)
              .option("checkpointLocation", f"{root}/checkpoint")
              .trigger(availableNow=True)
              .start())
@@ -50,11 +39,9 @@ def stream_hourly_counts(spark: SparkSession, source: str, root: str,
 
 
 def served_counts(spark: SparkSession, root: str) -> DataFrame:
-    """The latest emitted count of every (window_start, game_mode)."""
-    updates = spark.read.parquet(f"{root}/updates")
-    latest = Window.partitionBy("window_start", "game_mode").orderBy(F.col("epoch").desc())
-    return (updates.withColumn("rn", F.row_number().over(latest)).where("rn = 1")
-            .select("window_start", "game_mode", "matches"))
+    """Matches of every (window_start, game_mode) so far."""
+    return (spark.read.parquet(f"{root}/keys").select(*KEYS).distinct()
+            .groupBy("window_start", "game_mode").agg(F.count(F.lit(1)).alias("matches")))
 
 
 def hourly_match_counts(spark: SparkSession, source: str, root: str | None = None,

@@ -47,6 +47,17 @@ def test_daily_merges_resume_and_are_idempotent(spark, tmp_path):
     assert reopened.changes("2026-01-08").count() > 0
 
 
+def test_rows_that_reach_a_merged_day_later_are_merged(spark, tmp_path):
+    folder = _season(spark)
+    md = tables.match_dump(spark, folder)
+    store = INC.WinrateStore(spark, str(tmp_path / "store"), tables.player_stats(spark, folder))
+    assert INC.merge_daily_batches(store, md.where("match_id % 2 = 0"), limit=2) > 0
+    assert INC.merge_daily_batches(store, md) > 0
+    assert as_multiset(spark_rows(store.winrates())) == _batch_answer(spark, folder)
+    assert INC.merge_daily_batches(store, md) == 0
+    assert as_multiset(spark_rows(store.winrates())) == _batch_answer(spark, folder)
+
+
 def test_prepared_but_uncommitted_batches_are_redone(spark, tmp_path):
     folder = _season(spark)
     md = tables.match_dump(spark, folder)

@@ -69,8 +69,13 @@ def test_published_rosters_and_player_games(spark, tmp_path):
     seats = jobs.publish_rosters(spark, folder, target=target)
     lines = TXT.scan_text_lines(spark, f"{target}/export").collect()
     assert len(lines) * 10 == seats.count()
-    reasons = {r.reason for r in spark.read.parquet(f"{target}/quarantine").collect()}
-    assert reasons <= {"duplicate", "superseded", "bad_pgroup", "bad_radiant_win", "not_ranked"}
+    rejected = spark.read.parquet(f"{target}/quarantine")
+    assert {r.reason for r in rejected.select("reason").collect()} <= {
+        "not_full_lobby", "other_game_mode", "invalid_roster", "no_seats"}
+    assert rejected.columns == [*jobs.MATCH_ROW_SCHEMA.names, "reason"]
+    assert rejected.join(seats, "match_id").isEmpty()
+    matches = tables.match_dump(spark, folder).select("match_id").distinct().count()
+    assert rejected.count() + seats.select("match_id").distinct().count() == matches
     games_target = str(tmp_path / "games")
     games = jobs.publish_player_games(spark, folder, target=games_target)
     assert TXT.scan_text_lines(spark, f"{games_target}/export").count() == games.count()

@@ -39,6 +39,14 @@ def test_parse_lines_accepts_and_rejects(spark):
     assert parsed[2].chat == '[{"key":"gg, wp"}]'
 
 
+def test_very_long_junk_and_control_characters(spark):
+    # Made-up junk: far more fields than a match has, then a control character in a plain field.
+    lines = [",".join(["x"] * 100_001), _with_chat(GOOD, "gg\x01wp"), '"a"b,' * 50_000]
+    parsed = DT.parse_lines(spark.createDataFrame([(v,) for v in lines], "value string")).collect()
+    assert [r.reason for r in parsed] == ["field_count", None, "malformed_quoting"]
+    assert parsed[1].chat == "gg\x01wp"
+
+
 def test_ingest_keeps_one_row_per_distinct_line_and_quarantines(spark, tmp_path):
     folder = write_tables(spark, lines=[HEADER, GOOD, GOOD, GOOD + "\r", "", "#junk"])
     target = str(tmp_path / "ingest")
@@ -53,6 +61,6 @@ def test_legacy_width_test_and_field_cuts(spark):
     chat = '"[{""key"":""gg, wp""}]"'
     folder = write_tables(spark, lines=[GOOD, _with_chat(GOOD, chat), HEADER])
     kept = [r.value for r in text_dump.filter_field_count(spark, folder).collect()]
-    assert kept == [] or all(v.count(",") == 55 for v in kept)
+    assert kept == [v for v in (GOOD, _with_chat(GOOD, chat), HEADER) if v.count(",") == 55]
     cut = text_dump.split_fields(spark, folder).collect()
     assert ("2300000001", "t", "10", "1") in [tuple(r) for r in cut]
