@@ -46,11 +46,6 @@ def project_match_fields(match_dump: DataFrame) -> DataFrame:
     return ranked_mode(full_lobby(match_dump)).select("match_id", "radiant_win", "pgroup")
 
 
-def current_matches(match_dump: DataFrame) -> DataFrame:
-    """Current record of each match with the fields the roster build needs."""
-    return latest_per_match(match_dump, ["radiant_win", "human_players", "game_mode", "pgroup"])
-
-
 def dedupe_match_dump(match_dump: DataFrame) -> DataFrame:
     """Current record per match with how many dump rows the match has."""
     latest = F.max(F.struct("ingested_at", "radiant_win", "parse_status")).alias("r")

@@ -11,8 +11,6 @@ and every group is bounded: ten seats per match, five rows per team.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -94,14 +92,3 @@ def unpivot_team_positions(results: DataFrame) -> DataFrame:
                  F.col(f"win_{k}").alias("win"))
         for k in range(1, TEAM_SIZE + 1)])
     return results.select("match_id", "side", F.inline(members))
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    """Stack frames by column name, keeping duplicates."""
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
-
-def position_streams(ranked: DataFrame) -> list[DataFrame]:
-    """The ranked rows split into five streams, one per position."""
-    return [ranked.where(F.col("position") == p).select("account_id", "position", "win")
-            for p in range(1, TEAM_SIZE + 1)]

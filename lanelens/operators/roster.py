@@ -16,7 +16,7 @@ from lanelens.functions.outcome import radiant_won, side_of_slot, side_won
 from lanelens.functions.roster_json import (
     is_json_object, parse_pgroup, parsed_ok, pgroup_keys, seat,
 )
-from lanelens.operators.matches import current_matches, full_lobby, latest_per_match, ranked_mode
+from lanelens.operators.matches import FULL_LOBBY, RANKED_MODE, full_lobby, latest_per_match, ranked_mode
 from lanelens.schemas import RADIANT_SLOTS, ROSTER_SLOTS
 
 ROSTER_COLUMNS = ("match_id", "account_id", "side", "win")
@@ -84,14 +84,24 @@ def ranked_matches(match_dump: DataFrame) -> DataFrame:
 
     The roster document is parsed before the shuffle that picks each
     match's current record, so the shuffle carries the compact record
-    (about a tenth of the JSON text) instead of the text.
+    (about a tenth of the JSON text) instead of the text.  Records of other
+    lobbies and modes can still be a match's current one, but their rosters
+    are neither parsed nor carried.
     """
+    counts = (F.col("human_players") == FULL_LOBBY) & (F.col("game_mode") == RANKED_MODE)
     compact = with_compact_roster(
-        match_dump, ("match_id", "ingested_at", "radiant_win", "human_players", "game_mode"))
+        match_dump.withColumn("pgroup", F.when(counts, F.col("pgroup"))),
+        ("match_id", "ingested_at", "radiant_win", "human_players", "game_mode"))
     current = latest_per_match(compact, ["radiant_win", "human_players", "game_mode", "roster"])
     return ranked_mode(full_lobby(current)).select("match_id", "radiant_win", "roster")
 
 
+def matches_of_account(matches: DataFrame, account_id: int) -> DataFrame:
+    """Those of ``ranked_matches`` in which the account has a seat."""
+    seated = F.array(*[F.col("roster").getField(f"slot_{s}").getField("account_id") for s in ROSTER_SLOTS])
+    return matches.where(F.array_contains(seated, F.lit(account_id).cast("bigint")))
+
+
 def build_rosters(match_dump: DataFrame) -> DataFrame:
     """Seats of every roster match, ten per match."""
     return roster_seats(ranked_matches(match_dump))
@@ -111,22 +121,21 @@ def explode_roster(match_dump: DataFrame) -> DataFrame:
 
     No lobby or mode filter.  account_id / hero_id are null where the slot's
     value is null.  Other keys are ignored; a missing slot gives no row.
+    The shuffle carries the compact record and the slot keys, not the text.
     """
-    current = current_matches(match_dump).select("match_id", "pgroup")
-    keys = pgroup_keys("pgroup")
-    parsed = parse_pgroup("pgroup")
+    slot_keys = F.array_intersect(pgroup_keys("pgroup"), F.array(*[F.lit(str(s)) for s in ROSTER_SLOTS]))
+    keyed = match_dump.select("match_id", "ingested_at", "pgroup", slot_keys.alias("keys"))
+    current = latest_per_match(with_compact_roster(keyed, ("match_id", "ingested_at", "keys")), ["keys", "roster"])
     entries = F.array(*[
         F.struct(
             F.lit(s).cast("int").alias("player_slot"),
-            seat(F.col("pg"), s).getField("account_id").alias("account_id"),
-            seat(F.col("pg"), s).getField("hero_id").alias("hero_id"),
+            F.col("roster").getField(f"slot_{s}").getField("account_id").alias("account_id"),
+            F.col("roster").getField(f"slot_{s}").getField("hero_id").alias("hero_id"),
             F.array_contains(F.col("keys"), str(s)).alias("present"),
         )
         for s in ROSTER_SLOTS
     ])
     return (current
-            .select("match_id", keys.alias("keys"), parsed.alias("pg"))
-            .where(F.col("keys").isNotNull())
             .select("match_id", F.inline(entries))
             .where("present")
             .drop("present"))
@@ -153,14 +162,13 @@ def derive_win(match_dump: DataFrame) -> DataFrame:
 
 def extract_json_account(match_dump: DataFrame) -> DataFrame:
     """Ten rows per match: the account id under each fixed slot key, or null."""
-    current = current_matches(match_dump).select("match_id", "pgroup")
-    parsed = parse_pgroup("pgroup")
+    current = latest_per_match(with_compact_roster(match_dump, ("match_id", "ingested_at")), ["roster"])
     entries = F.array(*[
         F.struct(F.lit(s).cast("int").alias("player_slot"),
-                 seat(F.col("pg"), s).getField("account_id").alias("account_id"))
+                 F.col("roster").getField(f"slot_{s}").getField("account_id").alias("account_id"))
         for s in ROSTER_SLOTS
     ])
-    return current.select("match_id", parsed.alias("pg")).select("match_id", F.inline(entries))
+    return current.select("match_id", F.inline(entries))
 
 
 def union_distinct_roster(seats: DataFrame) -> DataFrame:
@@ -174,7 +182,7 @@ def union_distinct_roster(seats: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "ROSTER_COLUMNS", "roster_seats", "ranked_matches", "build_rosters",
+    "ROSTER_COLUMNS", "roster_seats", "ranked_matches", "matches_of_account", "build_rosters",
     "distinct_roster", "explode_roster", "derive_side", "derive_win",
     "extract_json_account", "union_distinct_roster", "is_json_object",
 ]

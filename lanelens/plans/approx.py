@@ -45,14 +45,17 @@ def approx_daily_active_accounts(spark: SparkSession, folder: str, rsd: float =
 
     Every entry of a current pgroup object counts, extra keys included; the
     account ids are read from the document text in one pass.  A day whose
-    rosters name no account has 0.
+    rosters name no account has 0.  The shuffle that picks current records
+    carries the ids instead of the text.
     """
-    current = latest_per_match(tables.match_dump(spark, folder), ["start_time", "pgroup"])
-    accounts = F.regexp_extract_all("pgroup", F.lit('"account_id"\\s*:\\s*(-?[0-9]+)'), 1)
-    entries = current.select(utc_day(F.col("start_time")).alias("day"),
-                             F.explode_outer(F.when(is_json_object("pgroup"), accounts)).alias("account"))
+    found = F.regexp_extract_all("pgroup", F.lit('"account_id"\\s*:\\s*(-?[0-9]+)'), 1)
+    accounts = F.when(is_json_object("pgroup"), found).cast("array<bigint>")
+    rosters = tables.match_dump(spark, folder).select(
+        "match_id", "ingested_at", "start_time", accounts.alias("accounts"))
+    entries = latest_per_match(rosters, ["start_time", "accounts"]).select(
+        utc_day(F.col("start_time")).alias("day"), F.explode_outer("accounts").alias("account"))
     return (entries.groupBy("day")
-            .agg(F.approx_count_distinct(_named(F.col("account").cast("bigint")), rsd).cast("double")
+            .agg(F.approx_count_distinct(_named(F.col("account")), rsd).cast("double")
                  .alias("accounts_estimate")))
 
 

@@ -138,8 +138,13 @@ def union_distinct_roster(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_player(spark: SparkSession, folder: str, user_id: int = 86745912) -> DataFrame:
-    """One player's positions and win rates; no rows for an unknown player."""
-    return (compute_position_winrates(spark, folder)
+    """One player's positions and win rates; no rows for an unknown player.
+
+    Only the player's own matches are joined with statistics and ranked.
+    """
+    played = R.matches_of_account(R.ranked_matches(tables.match_dump(spark, folder)), user_id)
+    ranked_teams = TM.ranked_rows(R.distinct_roster(R.roster_seats(played)), tables.player_stats(spark, folder))
+    return (W.position_winrates(ranked_teams)
             .where(F.col("account_id") == F.lit(user_id).cast("bigint"))
             .select("position", "winrate"))
 

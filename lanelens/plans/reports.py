@@ -225,7 +225,12 @@ def unpivot_team_positions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def union_all_positions(spark: SparkSession, folder: str) -> DataFrame:
-    return RS.union_all(RS.position_streams(FL.ranked(spark, folder)))
+    """The players of all five positions in one table, repeats kept.
+
+    Ranking labels every position in one pass, so nothing is ranked per
+    position and stacked afterwards.
+    """
+    return FL.ranked(spark, folder).select("account_id", "position", "win")
 
 
 PIVOT_ROSTER_SQL = f"""

@@ -19,6 +19,7 @@ from lanelens.operators.matches import full_lobby, ranked_mode
 from lanelens.plans.flagship import RANKED_FROM_CURRENT_SQL_CTE, WINRATE_COLUMNS
 from lanelens.session import run_folder
 from lanelens.sources import tables
+from lanelens.sources.text import scan_player_stats, scan_text_lines
 
 
 def parsed_distinct_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,19 +51,30 @@ def text_matches(spark: SparkSession, folder: str) -> DataFrame:
     return DT.matches_from_lines(parsed_distinct_lines(spark, folder))
 
 
-def position_winrates_from_text(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """The flagship computed from the raw text dump.
+def winrates_from_lines(lines: DataFrame, player_stats: DataFrame, target: str | None = None) -> DataFrame:
+    """The flagship computed from match lines.
 
     The lines are ingested first (typed matches and the quarantine of
     rejected lines are written under ``target``), then every distinct match
     line counts as a match record: the text carries no ingestion time to
     pick a latest record per match.
     """
-    typed = ingest_lines(tables.match_lines(spark, folder), target or run_folder(spark, "text_positions"))
+    typed = ingest_lines(lines, target or run_folder(lines.sparkSession, "text_positions"))
     matches = ranked_mode(full_lobby(typed)).select("match_id", "radiant_win", "pgroup")
     roster = R.distinct_roster(R.roster_seats(matches))
-    ranked = TM.ranked_rows(roster, tables.player_stats(spark, folder))
-    return W.position_winrates(ranked).select(*WINRATE_COLUMNS)
+    return W.position_winrates(TM.ranked_rows(roster, player_stats)).select(*WINRATE_COLUMNS)
+
+
+def position_winrates_from_text(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """``winrates_from_lines`` of the table of match lines and the statistics table."""
+    return winrates_from_lines(tables.match_lines(spark, folder), tables.player_stats(spark, folder), target)
+
+
+def position_winrates_from_dumps(spark: SparkSession, matches_path: str, players_path: str,
+                                 target: str | None = None) -> DataFrame:
+    """``winrates_from_lines`` of two text dumps: match lines and the 56-column statistics."""
+    return winrates_from_lines(
+        scan_text_lines(spark, matches_path), scan_player_stats(spark, players_path), target)
 
 
 def filter_field_count(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,10 +29,14 @@ def scan_text_lines(spark: SparkSession, uri: str) -> DataFrame:
     return lines.select(drop_trailing_cr("value").alias("value"))
 
 
+def scan_player_stats(spark: SparkSession, path: str) -> DataFrame:
+    """All columns of a 56-column statistics dump; the reader parses only those that are used."""
+    return spark.read.options(**CSV_OPTIONS).schema(PLAYER_SCHEMA).csv(path)
+
+
 def scan_players(spark: SparkSession, path: str) -> DataFrame:
     """The ids and five scoring statistics of a 56-column statistics dump."""
-    df = spark.read.options(**CSV_OPTIONS).schema(PLAYER_SCHEMA).csv(path)
-    return df.select("match_id", "account_id", *STAT_COLUMNS)
+    return scan_player_stats(spark, path).select("match_id", "account_id", *STAT_COLUMNS)
 
 
 def _text_schema(names: list[str]) -> T.StructType:

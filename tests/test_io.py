@@ -5,11 +5,11 @@ import os
 
 from lanelens.operators import reshape as RS
 from lanelens.operators import teams as TM
-from lanelens.plans import exports
+from lanelens.plans import exports, text_dump
 from lanelens.plans import flagship as FL
 from lanelens.sources import tables
 from lanelens.sources import text as TXT
-from tests.support import as_multiset, sf_folder, spark_rows
+from tests.support import as_multiset, assert_same_rows, duckdb_rows, sf_folder, spark_rows
 
 
 def test_text_lines_round_trip_drops_only_terminators(spark, tmp_path):
@@ -79,3 +79,23 @@ def test_published_rosters_and_player_games(spark, tmp_path):
     games_target = str(tmp_path / "games")
     games = jobs.publish_player_games(spark, folder, target=games_target)
     assert TXT.scan_text_lines(spark, f"{games_target}/export").count() == games.count()
+
+
+def test_winrates_from_both_text_dumps(spark, tmp_path):
+    folder = sf_folder("sf0.001")
+    lines, players = str(tmp_path / "lines"), str(tmp_path / "players")
+    TXT.write_lines(tables.match_lines(spark, folder).select("value"), lines)
+    tables.player_stats(spark, folder).write.options(**TXT.CSV_OPTIONS).csv(players)
+    rates = text_dump.position_winrates_from_dumps(spark, lines, players, target=str(tmp_path / "typed"))
+    assert_same_rows(rates, duckdb_rows(folder, text_dump.POSITION_WINRATES_FROM_TEXT_SQL))
+
+
+def test_sorted_jobs_return_rows_in_order(spark):
+    folder = sf_folder("sf0.001")
+    keys = [(r.match_id, r.account_id) for r in FL.sort_player_games(spark, folder).collect()]
+    assert keys and keys == sorted(keys)
+    rates = FL.compute_position_winrates(spark, folder)
+    account = rates.groupBy("account_id").count().orderBy("count", "account_id", ascending=False).first()
+    assert account["count"] > 1
+    positions = [r.position for r in FL.sort_by_position(spark, folder, user_id=account.account_id).collect()]
+    assert len(positions) == account["count"] and positions == sorted(positions)
