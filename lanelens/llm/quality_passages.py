@@ -128,7 +128,7 @@ def train(sample: DataFrame) -> dict[str, np.ndarray]:
 
 
 def score(docs: DataFrame, model: dict[str, np.ndarray]) -> DataFrame:
-    """(doc_id, score, n_passages, worst) of whole texts.
+    """(doc_id, score, n_passages, focus) of whole texts.
 
     ``focus`` is the passage, from 0, with the most attention.  A text without
     words (or null) scores the share of good documents and has no focus.
