@@ -29,26 +29,24 @@ def _reasons(checks: list[tuple[str, F.Column]]) -> F.Column:
 def match_dump_issues(match_dump: DataFrame) -> DataFrame:
     """(match_id, ingested_at, reason) for every failed check of a dump row."""
     row_hash = F.sha2(F.to_json(F.struct(*MATCH_ROW_COLUMNS)), 256)
-    per_version = (match_dump
-                   .groupBy("match_id", "ingested_at", row_hash.alias("row_hash"))
-                   .agg(F.count(F.lit(1)).alias("copies"),
-                        F.first("radiant_win").alias("radiant_win"),
-                        F.first("human_players").alias("human_players"),
-                        F.first("game_mode").alias("game_mode"),
-                        F.first("pgroup").alias("pgroup")))
     ranked = F.coalesce(F.col("human_players") == 10, F.lit(False)) & F.coalesce(F.col("game_mode") == 1, F.lit(False))
     # Parse each roster document once into a column; the ten slot checks
     # then read fields of that column instead of re-parsing the text.
-    parsed = per_version.select("match_id", "ingested_at", "copies", "radiant_win", "human_players",
-                                "game_mode", parse_pgroup("pgroup").alias("pg"))
-    row_reasons = parsed.select(
+    parsed = match_dump.select("match_id", "ingested_at", row_hash.alias("row_hash"), "radiant_win", "human_players",
+                               "game_mode", parse_pgroup("pgroup").alias("pg"))
+    # Only the outcome of each check is shuffled, not the text.
+    per_version = (parsed.select(
+        "match_id", "ingested_at", "row_hash",
+        (~F.coalesce(full_roster(F.col("pg")), F.lit(False))).alias("bad_pgroup"),
+        (~F.coalesce(F.col("radiant_win").isin("t", "f"), F.lit(False))).alias("bad_radiant_win"),
+        (~ranked).alias("not_ranked"))
+        .groupBy("match_id", "ingested_at", "row_hash")
+        .agg(F.count(F.lit(1)).alias("copies"),
+             *[F.bool_or(c).alias(c) for c in ("bad_pgroup", "bad_radiant_win", "not_ranked")]))
+    row_reasons = per_version.select(
         "match_id", "ingested_at",
-        _reasons([
-            ("duplicate", F.col("copies") > 1),
-            ("bad_pgroup", ~F.coalesce(full_roster(F.col("pg")), F.lit(False))),
-            ("bad_radiant_win", ~F.coalesce(F.col("radiant_win").isin("t", "f"), F.lit(False))),
-            ("not_ranked", ~ranked),
-        ]).alias("reasons"))
+        _reasons([("duplicate", F.col("copies") > 1),
+                  *[(c, F.col(c)) for c in ("bad_pgroup", "bad_radiant_win", "not_ranked")]]).alias("reasons"))
     own = row_reasons.select("match_id", "ingested_at", F.explode("reasons").alias("reason"))
     latest = match_dump.groupBy("match_id").agg(F.max("ingested_at").alias("latest"))
     superseded = (match_dump.select("match_id", "ingested_at").distinct()
