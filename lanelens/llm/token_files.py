@@ -45,6 +45,8 @@ class WordEncoder:
 
     #: Stands between words that are encoded together; words that hold it are encoded alone.
     BETWEEN = b"\x00"
+    #: The tokenizer always cuts these off the letters before them.
+    SIGNS = b".,;:!?"
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -52,13 +54,28 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.between, = self._encode([self.BETWEEN])[0]
+        suffix, vocabulary = self.tokenizer.model.end_of_word_suffix, self.tokenizer.get_vocab()
+        self.ends_letters = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_letters[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self.cache: dict[bytes, bytes] = {}
 
     def _encode(self, texts: list[bytes]) -> list[np.ndarray]:
         found = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
         return [np.array(f.ids, "<i4") for f in found]
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _learn_letters(self, words: list[bytes]) -> Iterator[bytes]:
+        """Learn words of letters alone, many as one text; those that the tokenizer cuts after all are returned."""
+        rest = iter(words)
+        while some := list(islice(rest, 500)):
+            ids, = self._encode([b" ".join(some)])
+            ends = (np.flatnonzero(self.ends_letters[ids]) + 1).tolist()
+            if len(ends) == len(some):  # every word has one end at least
+                packed = ids.tobytes()
+                self.cache.update(zip(some, (packed[4 * a:4 * b] for a, b in pairwise([0, *ends])), strict=True))
+            else:
+                yield from some
+
+    def _learn_others(self, words: list[bytes]) -> None:
         alone = [w for w in words if self.BETWEEN in w]
         self.cache.update(zip(alone, (ids.tobytes() for ids in self._encode(alone)), strict=True))
         rest = iter([w for w in words if self.BETWEEN not in w])
@@ -68,6 +85,20 @@ class WordEncoder:
             packed = ids.tobytes()
             self.cache.update(zip(some, (packed[4 * a + 4:4 * b] for a, b in pairwise([-1, *ends])), strict=True))
 
+    def _learn(self, words: list[bytes]) -> None:
+        """Put the ids of new words into the cache.
+
+        Letters end with a token that says so, which tells words of letters
+        apart.  Signs after them are learned once for all words.
+        """
+        stems = {w: stem for w in words if (stem := w.rstrip(self.SIGNS)).decode().lower().isalpha()}
+        letters = [s for s in dict.fromkeys(stems.values()) if s not in self.cache]
+        others = [w for w in words if w not in stems]
+        others += {w[len(stem):] for w, stem in stems.items()} - self.cache.keys() - {b"", *others}
+        self._learn_others([*self._learn_letters(letters), *others])
+        self.cache.update((w, self.cache[stem] + self.cache[w[len(stem):]])
+                          for w, stem in stems.items() if len(stem) < len(w))
+
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
         # The tokenizer ignores case; a word in capitals need not be learned again.
