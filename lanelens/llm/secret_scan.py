@@ -32,8 +32,8 @@ PATTERNS = (
     ("access", r"AKIA[A-Z0-9]+", 0, 18),
     ("hex", r"[0-9a-f]{16,}+", 0, 16),
 )
-#: Whole runs of at least 16 characters, one a digit; scored by the character models.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{16,}+"
+#: Whole runs of at least 16 characters, not all of them signs; scored by the character models.
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[+/_=-]*+[A-Za-z0-9])[A-Za-z0-9+/_=-]{16,}+"
 
 
 def _spans(text: Column, kind: int, pattern: str, group: int, least: int) -> Column:
@@ -104,10 +104,14 @@ def fit_character_ratios(samples: DataFrame) -> list[float]:
 
 
 def random_score(value: Column, ratios: list[float]) -> Column:
-    """Sum of the ratios of all adjacent characters of ``value``."""
+    """Sum of the ratios of all adjacent characters of ``value``.
+
+    A character repeated more than twice counts as twice, so that drawn lines
+    and fillers do not add up to a random string.
+    """
     table = F.lit(np.asarray(ratios, float))
     return F.aggregate(
-        _codes(value), F.struct(F.lit(-1).alias("last"), F.lit(0.0).alias("sum")),
+        _codes(F.regexp_replace(value, r"(.)\1{2,}", "$1$1")), F.struct(F.lit(-1).alias("last"), F.lit(0.0).alias("sum")),
         lambda acc, c: F.struct(c.alias("last"), (acc["sum"] + F.when(
             acc["last"] >= 0, F.get(table, acc["last"] * 128 + c)).otherwise(0.0)).alias("sum")),
         lambda acc: acc["sum"])
