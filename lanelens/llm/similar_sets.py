@@ -31,7 +31,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from lanelens.llm.frames import documents, text_slices
 from lanelens.llm.words import PLACES, mix, ngrams, word_hashes
@@ -202,13 +201,15 @@ def find_similar(docs: DataFrame) -> DataFrame:
                           f"{work}/classes")
     members = sets.join(classes, "set_id", "left")
 
-    entry = Window.partitionBy("entry")
-    shared = (list_entries(docs, counts, light_limit(counts)).withColumn("n", F.count(F.lit(1)).over(entry))
-              .where("n > 1").drop("n"))
-    lists = (shared.join(members.select("doc_id", "first_id").where("doc_id = first_id"), "doc_id", "left_semi")
-             .withColumn("main", F.min(F.struct("place", "size", "doc_id")).over(entry))
-             .withColumn("n", F.count(F.lit(1)).over(entry)).where("n > 1").drop("n"))
-    lists = materialize(lists, f"{work}/lists")
+    # Counts and main members are combined before they are shuffled.  Written first, they meet the entries in
+    # plain joins, in which adaptive execution can split a long list.
+    representatives = docs.select(F.col("doc_id").cast("long"), "text").join(
+        classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+    entries = list_entries(representatives, counts, light_limit(counts))
+    shared = materialize(entries.groupBy("entry").count().where("count > 1").select("entry"), f"{work}/shared")
+    met = materialize(entries.join(shared, "entry", "left_semi"), f"{work}/met")
+    main = materialize(met.groupBy("entry").agg(F.min(F.struct("place", "size", "doc_id")).alias("main")), f"{work}/main")
+    lists = materialize(met.join(main, "entry"), f"{work}/lists")
     texts = materialize(docs.select(F.col("doc_id").cast("long"), "text")
                         .join(lists.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]),
                         f"{work}/texts")
