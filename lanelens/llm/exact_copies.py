@@ -7,8 +7,9 @@ pairs of those, until one name is left for each document.  Names stand for
 the content itself and not for a digest of it, so two documents share a
 name (at the same number of blocks) exactly when their texts are equal.
 
-Equal blocks of one Arrow batch are sent once, with the list of their places
-(bounded by the batch), so that a text with very many copies does not gather
+Equal blocks of one Arrow batch are sent once to be named.  The list of their
+places (bounded by the batch) stays behind and gets the name by a join on its
+first place, so that the places of a text with very many copies do not gather
 in one task.
 """
 
@@ -70,13 +71,18 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _grouped(found)
 
 
-def _named(keyed: DataFrame) -> DataFrame:
-    """(name, row, at, n, ...) for every place: equal keys get one integer, other keys another."""
+def _named(keyed: DataFrame, path: str) -> DataFrame:
+    """(name, row, at, n, ...) for every place: equal keys get one integer, other keys another.
+
+    ``keyed`` is written to ``path`` first, as both sides of the join must see the same lists.
+    """
+    first = F.col("places")[0]
+    keyed = materialize(keyed.select("key", "places", first["row"].alias("first_row"), first["at"].alias("first_at")), path)
     group = F.pmod(F.xxhash64("key"), F.lit(NAME_GROUPS))
     rank = F.dense_rank().over(Window.partitionBy("group").orderBy("key")).cast("long")
-    return (keyed.withColumn("group", group)
-            .select((F.col("group") * F.lit(1 << 40) + rank).alias("name"), "places")
-            .select("name", F.inline("places")))
+    names = (keyed.select("key", "first_row", "first_at", group.alias("group"))
+             .select((F.col("group") * F.lit(1 << 40) + rank).alias("name"), "first_row", "first_at"))
+    return keyed.drop("key").join(names, ["first_row", "first_at"]).select("name", F.inline("places"))
 
 
 def text_names(docs: DataFrame) -> DataFrame:
@@ -87,7 +93,7 @@ def text_names(docs: DataFrame) -> DataFrame:
     """
     work = run_folder(docs.sparkSession, "text-names")
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
-    names = materialize(_named(rows.mapInArrow(_blocks, _KEYED)), f"{work}/level=0")
+    names = materialize(_named(rows.mapInArrow(_blocks, _KEYED), f"{work}/keys=0"), f"{work}/level=0")
     levels = (names.agg(F.max("n")).first()[0] or 1) - 1
     done = names.where("n = 1")
     for level in range(1, levels.bit_length() + 1):
@@ -99,7 +105,7 @@ def text_names(docs: DataFrame) -> DataFrame:
                       *[F.max(c).alias(c) for c in ("doc_id", "chars", "sha256")]))
         key = F.concat(F.hex("left"), F.lit(" "), F.coalesce(F.hex("right"), F.lit(""))).cast("binary")
         keyed = pairs.select(key.alias("key"), F.struct("row", "at", "n", "doc_id", "chars", "sha256").alias("place"))
-        names = materialize(_named(keyed.mapInArrow(_pairs, _KEYED)), f"{work}/level={level}")
+        names = materialize(_named(keyed.mapInArrow(_pairs, _KEYED), f"{work}/keys={level}"), f"{work}/level={level}")
         done = done.unionByName(names.where(F.col("n").between((1 << (level - 1)) + 1, 1 << level)))
     return done.select("row", "doc_id", "chars", "sha256", "n", "name")
 
