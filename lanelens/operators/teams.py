@@ -28,10 +28,10 @@ JOINED_COLUMNS = ("match_id", "account_id", "side", "win", "player_slot", *STAT_
 ROSTER_KEY_COLUMNS = ("match_id", "account_id", "side", "win")
 
 
-def scoring_stats(player_stats: DataFrame) -> DataFrame:
-    """Statistics rows usable for scoring: ids, slot, hero and five present stats."""
+def scoring_stats(player_stats: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Statistics rows usable for scoring: ids, slot, hero, five present stats and ``extra`` columns."""
     return (player_stats
-            .select(*STAT_ROW_COLUMNS)
+            .select(*STAT_ROW_COLUMNS, *extra)
             .where(F.col("match_id").isNotNull() & F.col("account_id").isNotNull()
                    & stats_present()))
 
@@ -89,17 +89,17 @@ def keep_complete_teams(joined: DataFrame) -> DataFrame:
     return joined.join(complete, ["match_id", "side"], "left_semi").select(*joined.columns)
 
 
-def collapsed_stats(player_stats: DataFrame) -> DataFrame:
+def collapsed_stats(player_stats: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Scoring statistics with identical rows collapsed into a ``copies`` count."""
-    return (scoring_stats(player_stats)
-            .groupBy(*STAT_ROW_COLUMNS)
+    return (scoring_stats(player_stats, extra)
+            .groupBy(*STAT_ROW_COLUMNS, *extra)
             .agg(F.count(F.lit(1)).alias("copies")))
 
 
 TEAM = ("match_id", "side")
 
 
-def complete_pairs(pairs: DataFrame, team: tuple[str, ...] = TEAM) -> DataFrame:
+def complete_pairs(pairs: DataFrame, team: tuple[str, ...] = TEAM, extra: tuple[str, ...] = ()) -> DataFrame:
     """Joined pairs (with ``copies``) of complete teams, copies expanded, with the score.
 
     A team (``team`` key) is complete when its pairs sum to exactly five
@@ -111,15 +111,15 @@ def complete_pairs(pairs: DataFrame, team: tuple[str, ...] = TEAM) -> DataFrame:
                 .withColumn("team_rows", F.sum("copies").over(window))
                 .where(F.col("team_rows") == TEAM_SIZE))
     expanded = complete.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    extra = [c for c in team if c not in ("match_id", "side")]
+    further = [c for c in team if c not in ("match_id", "side")]
     return expanded.select(
-        *extra, "match_id", "side", "win", "account_id", "player_slot", "hero_id",
-        *STAT_COLUMNS, weighted_score().alias("score"))
+        *further, "match_id", "side", "win", "account_id", "player_slot", "hero_id",
+        *STAT_COLUMNS, *extra, weighted_score().alias("score"))
 
 
 def complete_team_rows(roster: DataFrame, player_stats: DataFrame,
                        keys: tuple[str, ...] = ("match_id", "account_id"),
-                       collapsed: DataFrame | None = None) -> DataFrame:
+                       collapsed: DataFrame | None = None, extra: tuple[str, ...] = ()) -> DataFrame:
     """Joined rows of complete teams, one row per joined pair, with the score.
 
     ``keys`` are the join keys; pass ("match_id", "account_id",
@@ -127,11 +127,12 @@ def complete_team_rows(roster: DataFrame, player_stats: DataFrame,
     statistics row of its own slot.  Columns: match_id, side, win,
     account_id, player_slot, hero_id, the five statistics and score.
     ``collapsed`` may supply ``collapsed_stats`` computed once for many
-    calls; ``player_stats`` is then not read.
+    calls; ``player_stats`` is then not read.  ``extra`` names further
+    statistics columns to carry along.
     """
     left = roster.select(*keys, "side", "win")
-    stats = collapsed if collapsed is not None else collapsed_stats(player_stats)
-    return complete_pairs(left.join(stats, list(keys), "inner"))
+    stats = collapsed if collapsed is not None else collapsed_stats(player_stats, extra)
+    return complete_pairs(left.join(stats, list(keys), "inner"), extra=extra)
 
 
 def ranked_seat_rows(seats: DataFrame, player_stats: DataFrame, descending: bool = False) -> DataFrame:
@@ -144,17 +145,19 @@ def ranked_seat_rows(seats: DataFrame, player_stats: DataFrame, descending: bool
     return rank_teams(team_rows, descending)
 
 
-def rank_teams(team_rows: DataFrame, descending: bool = False, team: tuple[str, ...] = TEAM) -> DataFrame:
-    """Position 1-5 within each team by score, ties by account_id then player_slot.
+def rank_teams(team_rows: DataFrame, descending: bool = False, team: tuple[str, ...] = TEAM,
+               extra: tuple[str, ...] = ()) -> DataFrame:
+    """Position 1-5 within each team by score, ties by account_id, player_slot and ``extra`` columns.
 
     Ascending by default, so position 1 is the lowest score.  The window
     reuses the (match_id, side) partitioning of the team filter.
     """
     score = F.col("score").desc() if descending else F.col("score").asc()
-    order = Window.partitionBy(*team).orderBy(score, F.col("account_id"), F.col("player_slot"))
+    order = Window.partitionBy(*team).orderBy(score, "account_id", "player_slot", *extra)
     return team_rows.withColumn("position", F.row_number().over(order))
 
 
-def ranked_rows(roster: DataFrame, player_stats: DataFrame, descending: bool = False) -> DataFrame:
-    """Five ranked rows per complete team, each with its position."""
-    return rank_teams(complete_team_rows(roster, player_stats), descending)
+def ranked_rows(roster: DataFrame, player_stats: DataFrame, descending: bool = False,
+                extra: tuple[str, ...] = ()) -> DataFrame:
+    """Five ranked rows per complete team, each with its position and its ``extra`` statistics columns."""
+    return rank_teams(complete_team_rows(roster, player_stats, extra=extra), descending, extra=extra)

@@ -1,10 +1,11 @@
 """Streaming count of matches per start hour and game mode.
 
-Each micro-batch adds its distinct (match, game mode, start hour) keys to a
-table, partitioned by micro-batch, and the counts are taken from the distinct
-keys of that table.  Rows may arrive in any order and arbitrarily late, or
-carry a start time in the future: nothing is dropped, and a match that is
-dumped again in the same hour counts once.
+The stream keeps two states: the (match, game mode, start hour) keys that it
+has seen, and the count of each window.  A micro-batch emits the new counts of
+the windows that it changed; they are written as files of that micro-batch,
+and the served counts are the latest of each window.  Neither state expires,
+so rows may arrive in any order and arbitrarily late, or carry a start time in
+the future, and a match that is dumped again in the same hour counts once.
 """
 
 from __future__ import annotations
@@ -15,22 +16,26 @@ from pyspark.sql import functions as F
 from lanelens.schemas import MATCH_ROW_SCHEMA
 from lanelens.session import run_folder
 
-KEYS = ("match_id", "game_mode", "window_start")
+WINDOW = ("window_start", "game_mode")
+CHANGES_SCHEMA = "window_start timestamp, game_mode int, matches long, epoch long"
 
 
 def stream_hourly_counts(spark: SparkSession, source: str, root: str,
                          files_per_trigger: int | None = None) -> DataFrame:
+    """Run the stream over everything available in ``source``; calling again with the same ``root`` resumes."""
     reader = spark.readStream.schema(MATCH_ROW_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     hour = F.timestamp_seconds(F.floor(F.col("start_time") / 3600) * 3600)
-    keys = reader.parquet(source).withColumn("window_start", hour).select(*KEYS)
+    counts = (reader.parquet(source).withColumn("window_start", hour).select("match_id", *WINDOW)
+              .dropDuplicates(["match_id", *WINDOW])
+              .groupBy(*WINDOW).agg(F.count(F.lit(1)).alias("matches")))
 
-    def add(batch: DataFrame, epoch: int) -> None:
+    def emit(changed: DataFrame, epoch: int) -> None:
         # A repeated micro-batch replaces what its first attempt wrote.
-        batch.distinct().write.mode("overwrite").parquet(f"{root}/keys/epoch={epoch:012d}")
+        changed.write.mode("overwrite").parquet(f"{root}/changes/epoch={epoch}")
 
-    query = (keys.writeStream.foreachBatch(add)
+    query = (counts.writeStream.outputMode("update").foreachBatch(emit)
              .option("checkpointLocation", f"{root}/checkpoint")
              .trigger(availableNow=True)
              .start())
@@ -38,10 +43,14 @@ def stream_hourly_counts(spark: SparkSession, source: str, root: str,
     return served_counts(spark, root)
 
 
+def changed_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The new counts that each micro-batch emitted, with its number as ``epoch``."""
+    return spark.read.schema(CHANGES_SCHEMA).parquet(f"{root}/changes")
+
+
 def served_counts(spark: SparkSession, root: str) -> DataFrame:
     """Matches of every (window_start, game_mode) so far."""
-    return (spark.read.parquet(f"{root}/keys").select(*KEYS).distinct()
-            .groupBy("window_start", "game_mode").agg(F.count(F.lit(1)).alias("matches")))
+    return changed_counts(spark, root).groupBy(*WINDOW).agg(F.max_by("matches", "epoch").alias("matches"))
 
 
 def hourly_match_counts(spark: SparkSession, source: str, root: str | None = None,

@@ -6,13 +6,14 @@ accuracy and log loss, clusters and ratings by their structure.
 """
 
 import math
+import random
 
 from pyspark.sql import functions as F
 
 from lanelens.plans import approx, graph, learning, ratings, reports
 from lanelens.plans import flagship as FL
 from lanelens.schemas import RADIANT_SLOTS
-from tests.support import ANON, duckdb_rows, match_row, sf_folder, write_tables
+from tests.support import ANON, duckdb_rows, match_row, pgroup, sf_folder, write_tables
 
 
 def _union_find_components(teams):
@@ -144,3 +145,42 @@ def test_ratings_and_components_resume_from_written_iterations(spark, tmp_path):
     first = {r.account_id: r.component for r in graph.connected_components(nodes, edges, work=cwork).collect()}
     again = {r.account_id: r.component for r in graph.connected_components(nodes, edges, work=cwork).collect()}
     assert first == again == {x: 1 for x in a} | {x: 6 for x in b}
+
+
+def _made_up_drafts(spark, n, decisive):
+    """Random drafts in which the winner is random too, or hero 1 plays in a tenth and its side always wins."""
+    rng = random.Random(n)
+    rows = []
+    for match_id in range(n):
+        heroes = rng.sample(range(2, 125), 10)
+        radiant = rng.random() < 0.55
+        if decisive and rng.random() < 0.1:
+            heroes[0 if radiant else 7] = 1
+        rows.append((match_id, sorted(f"{'r' if k < 5 else 'd'}{h}" for k, h in enumerate(heroes)), float(radiant)))
+    return spark.createDataFrame(rows, "match_id long, heroes array<string>, label double").coalesce(4).cache()
+
+
+def test_draft_model_never_loses_much_and_finds_a_decisive_hero(spark):
+    for decisive in (False, True):
+        data = _made_up_drafts(spark, 2600, decisive)
+        held_out = F.col("match_id") % 5 == 0
+        known, asked = data.where(~held_out), data.where(held_out)
+        rate = known.agg(F.avg("label")).first()[0]
+        rows = learning.predict_drafts(known, asked.drop("label")).join(asked, "match_id").collect()
+        assert len(rows) == asked.count()
+        loss = -sum(math.log(r.probability if r.label else 1 - r.probability) for r in rows) / len(rows)
+        base = -sum(math.log(rate if r.label else 1 - rate) for r in rows) / len(rows)
+        assert loss < base * (1 if decisive else 1.03), (loss, base)
+
+
+def test_drafts_with_the_same_heroes_get_the_same_answer(spark):
+    heroes = list(range(1, 11))
+    swapped = heroes[4::-1] + heroes[:4:-1]
+    rows = [match_row(m, list(range(10)), "t" if m % 3 else "f",
+                      pgroup=pgroup(list(range(10)), heroes if m % 2 else swapped)) for m in range(1, 41)]
+    rows.append(match_row(45, list(range(10)), "f", pgroup=pgroup(list(range(10)), [None] * 10)))
+    folder = write_tables(spark, rows)
+    found = {r.match_id: r.probability for r in learning.draft_outcome_model(spark, folder).collect()}
+    assert set(found) == {5, 10, 15, 20, 25, 30, 35, 40, 45}
+    assert len({round(p, 12) for m, p in found.items() if m != 45}) == 1 and all(0 <= p <= 1 for p in found.values())
+    assert learning.draft_outcome_model(spark, write_tables(spark, rows[4:5])).first().probability == 0.5

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from lanelens.plans import flagship as FL
 from lanelens.plans import incremental as INC
 from lanelens.sources import tables
@@ -116,3 +118,30 @@ def test_hourly_counts_stream_counts_each_match_once(spark, tmp_path):
         INC.day_rows(md, day).coalesce(1).write.mode("append").parquet(landing)
     counts = hourly.hourly_match_counts(spark, landing, root=str(tmp_path / "hourly"), files_per_trigger=1)
     assert as_multiset(spark_rows(counts)) == as_multiset(duckdb_rows(folder, hourly.HOURLY_MATCH_COUNTS_SQL))
+
+
+def test_hourly_counts_emit_the_windows_that_each_batch_changes(spark, tmp_path):
+    hour = dt.timedelta(hours=1)
+    first, later = START.replace(minute=0), START + 9 * 24 * hour
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "hourly")
+
+    def arrive(*rows):
+        folder = write_tables(spark, rows)
+        tables.match_dump(spark, folder).coalesce(1).write.mode("append").parquet(landing)
+        hourly.stream_hourly_counts(spark, landing, root)
+
+    def emitted(epoch):
+        rows = hourly.changed_counts(spark, root).where(F.col("epoch") == epoch)
+        return sorted((r.hour, r.game_mode, r.matches) for r in rows.select(
+            ((F.unix_seconds("window_start") - int(first.timestamp())) / 3600).cast("int").alias("hour"), "game_mode", "matches").collect())
+
+    def match(match_id, hours, arrives=first, **over):
+        return match_row(match_id, RADIANT + DIRE, ingested_at=arrives, start_time=int((first + hours * hour).timestamp()), **over)
+
+    arrive(match(1, 0), match(1, 0), match(2, 0), match(3, 1))
+    assert emitted(0) == [(0, 1, 2), (1, 1, 1)]
+    # After a restart: a match in a new window, a late one in the first, and one that is dumped again.
+    arrive(match(4, 2, game_mode=22), match(5, 0, arrives=later), match(3, 1, arrives=later, parse_status=2))
+    assert emitted(1) == [(0, 1, 3), (2, 22, 1)]
+    served = {(r.game_mode, r.matches) for r in hourly.served_counts(spark, root).collect()}
+    assert served == {(1, 3), (1, 1), (22, 1)}

@@ -8,7 +8,9 @@ import os
 
 import pytest
 
-from lanelens.plans import exports, flagship, jobs, lookup, quality, reports, text_dump
+from lanelens.plans import (
+    careers, coverage, exports, flagship, jobs, lookup, playstyle, quality, reports, text_dump,
+)
 from tests.support import assert_same_rows, duckdb_rows, sf_folder
 
 CASES = [
@@ -79,6 +81,10 @@ CASES = [
     ("validate_player_stats", quality.validate_player_stats, quality.VALIDATE_PLAYER_STATS_SQL),
     ("export_rosters", exports.export_rosters, exports.SINK_DELIMITED_SQL),
     ("export_player_games", exports.export_player_games, exports.SINK_CSV_SQL),
+    ("position_transition_report", careers.position_transition_report, careers.POSITION_TRANSITION_REPORT_SQL),
+    ("hero_item_builds", playstyle.hero_item_builds, playstyle.HERO_ITEM_BUILDS_SQL),
+    ("position_farm_timeline", playstyle.position_farm_timeline, playstyle.POSITION_FARM_TIMELINE_SQL),
+    ("unranked_teams", coverage.unranked_teams, coverage.UNRANKED_TEAMS_SQL),
     ("format_csv_line", exports.format_csv_line, reports.FORMAT_CSV_LINE_SQL),
 ]
 
