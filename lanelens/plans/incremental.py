@@ -9,17 +9,24 @@ one micro-batch of a stream).  Merging a batch:
    are subtracted;
 3. ranks the new current records against the player statistics and adds
    their ranked rows;
-4. writes the batch's match index and ranked rows, and finally the new
-   version of the served table, whose completed write commits the batch.
+4. writes the batch's match index and ranked rows, and finally its changes
+   to the served table, whose completed write commits the batch.
 
 The store lives in one folder:
 
-* ``batches/batch=<b>/``  the matches batch b made current (kind 'match':
-  match_id, ingested_at, the batch it replaced), their ranked rows (kind
-  'rank': match_id, account_id, position, win) and the ranked rows of the
-  records they replace (kind 'unrank')
-* ``versions/v=<b>/``     the served table after batch b, with a ``changed``
-  flag on the rows the batch changed (the published changes)
+* ``batches/batch=<b>/bucket=<k>/``  the matches batch b made current (kind
+  'match': match_id, ingested_at, the batch it replaced), their ranked rows
+  (kind 'rank': match_id, account_id, position, win) and the ranked rows of the
+  records they replace (kind 'unrank'), by ranges of match ids
+* ``versions/v=<b>/``  by how much batch b, and often some batches before it,
+  changed the games and wins of each key
+
+Match ids grow with time, so a batch of new matches touches few ranges of ids.
+Only these are read, of earlier batches and of the statistics.  Version n sums
+the changes of as many batches as the greatest power of two that divides n.
+The served table is thus a sum of log n versions at most, and a merge seldom
+rewrites more than its own changes.  What a merge costs follows its batch, not
+the history.
 
 The committed versions are the ledger of applied batches.  Only committed
 batches are ever read, so a stop at any point leaves the store consistent:
@@ -42,7 +49,9 @@ from lanelens.sources import served as SV
 from lanelens.sources import tables
 
 MATCH_COLUMNS = ("radiant_win", "human_players", "game_mode", "pgroup")
-SERVED_SCHEMA = "user_id bigint, position int, winrate double, games bigint, wins bigint"
+CHANGES_SCHEMA = "user_id bigint, position int, games bigint, wins bigint"
+#: Match ids in one range of the index.
+BUCKET_IDS = 1 << 20
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -56,21 +65,28 @@ def _committed_versions(spark: SparkSession, root: str) -> list[str]:
     return completed_parts(spark, f"{root}/versions", "v")
 
 
+def _summed(n: int) -> list[int]:
+    """The versions (counting from 1) that together hold the changes of the first ``n`` batches."""
+    found = []
+    while n:
+        found.append(n)
+        n -= n & -n
+    return found
+
+
 class WinrateStore:
     """A served win-rate table maintained batch by batch in ``root``.
 
     The committed batch list is read once when the store is opened and kept
-    up to date by ``merge``; the statistics are collapsed once per opened
-    store and written beside the state, so each merge joins against a
-    prepared table instead of re-aggregating all statistics.
+    up to date by ``merge``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, player_stats: DataFrame):
+    def __init__(self, spark: SparkSession, root: str, player_stats: DataFrame, bucket_ids: int = BUCKET_IDS):
         self.spark = spark
         self.root = root.rstrip("/")
         self.player_stats = player_stats
+        self.bucket_ids = bucket_ids
         self._done: list[str] | None = None
-        self._stats: DataFrame | None = None
 
     # -- state -------------------------------------------------------------
     def applied(self) -> list[str]:
@@ -79,35 +95,50 @@ class WinrateStore:
             self._done = _committed_versions(self.spark, self.root)
         return list(self._done)
 
-    def _version(self) -> DataFrame | None:
+    def _changes(self, versions: list[int]) -> DataFrame:
+        """The summed changes of some versions, by their number in the order of the batches."""
+        if not versions:
+            return self.spark.createDataFrame([], CHANGES_SCHEMA)
         done = self.applied()
-        if not done:
-            return None
-        return self.spark.read.parquet(f"{self.root}/versions/v={done[-1]}")
+        return self.spark.read.schema(CHANGES_SCHEMA).parquet(*[f"{self.root}/versions/v={done[n - 1]}" for n in versions])
+
+    def _served_after(self, n: int) -> DataFrame:
+        """Games and wins of every key after the first ``n`` batches."""
+        return (self._changes(_summed(n)).groupBy("user_id", "position")
+                .agg(F.sum("games").alias("games"), F.sum("wins").alias("wins"))
+                .withColumn("winrate", F.when(F.col("games") > 0, F.col("wins") / F.col("games"))))
 
     def served(self) -> DataFrame:
         """The served table after the last committed batch."""
-        version = self._version()
-        if version is None:
-            return self.spark.createDataFrame([], SERVED_SCHEMA)
-        return version.where(F.col("games") > 0).select(*SV.SERVED_COLUMNS)
+        return self._served_after(len(self.applied())).where(F.col("games") > 0).select(*SV.SERVED_COLUMNS)
 
     def changes(self, batch: str) -> DataFrame:
         """Served rows whose counts ``batch`` changed (games 0 marks a removed key)."""
-        return (self.spark.read.parquet(f"{self.root}/versions/v={batch}")
-                .where("changed").select(*SV.SERVED_COLUMNS))
+        served = self._served_after(self.applied().index(batch) + 1)
+        keys = self._delta(batch).select("user_id", "position")
+        return keys.join(served, ["user_id", "position"], "left").withColumns(
+            {c: F.coalesce(c, F.lit(0)) for c in ("games", "wins")}).select(*SV.SERVED_COLUMNS)
 
     def winrates(self) -> DataFrame:
         return SV.from_served(self.served())
 
-    def _collapsed(self) -> DataFrame:
-        if self._stats is None:
-            path = run_folder(self.spark, "collapsed_stats")
-            TM.collapsed_stats(self.player_stats).write.parquet(path)
-            self._stats = self.spark.read.parquet(path)
-        return self._stats
-
-    def _entries(self, current: DataFrame, committed: DataFrame | None) -> DataFrame:
+    def _bucket(self) -> F.Column:
+        return F.floor(F.col("match_id") / self.bucket_ids)
+
+    def _statistics(self, buckets: list[int]) -> DataFrame:
+        """Collapsed statistics of matches in some ranges of ids; the ranges reach the scan."""
+        ranges = []
+        for bucket in sorted(buckets):
+            if ranges and ranges[-1][1] == bucket:
+                ranges[-1][1] = bucket + 1
+            else:
+                ranges.append([bucket, bucket + 1])
+        wanted = F.lit(False)
+        for first, end in ranges:
+            wanted = wanted | ((F.col("match_id") >= first * self.bucket_ids) & (F.col("match_id") < end * self.bucket_ids))
+        return TM.collapsed_stats(self.player_stats.where(wanted))
+
+    def _entries(self, current: DataFrame, committed: DataFrame | None, stats: DataFrame) -> DataFrame:
         """Index, ranked rows and retractions of the records that become current.
 
         ``current`` has one row per (batch, match) record that becomes the
@@ -119,7 +150,7 @@ class WinrateStore:
         matches = ranked_mode(full_lobby(current)).select("batch", "match_id", "radiant_win", "pgroup")
         seats = R.roster_seats(matches, carry=("batch",))
         roster = seats.select("batch", *R.ROSTER_COLUMNS).distinct()
-        pairs = roster.join(self._collapsed(), ["match_id", "account_id"], "inner")
+        pairs = roster.join(stats, ["match_id", "account_id"], "inner")
         team = ("batch", "match_id", "side")
         ranked = (TM.rank_teams(TM.complete_pairs(pairs, team=team), team=team)
                   .select("batch", "match_id", "account_id", "position", "win"))
@@ -152,14 +183,15 @@ class WinrateStore:
         batch, decides which batch rows become the match's current record
         and which earlier batch each one replaces; the index entries, ranked
         rows and retractions of every pending batch are then written at
-        once, partitioned by batch.  Only the batches' partitions are
-        replaced.
+        once, partitioned by batch and range of match ids.  Only the batches'
+        partitions are replaced.
         """
-        done = self.applied()
+        # One number for each range of ids that the new rows touch.
+        buckets = [r[0] for r in rows.where("match_id IS NOT NULL").select(self._bucket()).distinct().collect()]
         candidates = (rows.groupBy("match_id", "batch")
                       .agg(F.max(F.struct("ingested_at", *MATCH_COLUMNS)).alias("r"))
                       .select("match_id", "batch", "r.*"))
-        committed = self._committed_batches(done)
+        committed = self._committed_batches(buckets)
         if committed is not None:
             prior = (committed.where(F.col("kind") == "match")
                      .groupBy("match_id")
@@ -180,9 +212,9 @@ class WinrateStore:
         current = (marked.withColumn("prior_batch", replaced)
                    .where("becomes_current")
                    .select("batch", "match_id", "ingested_at", *MATCH_COLUMNS, "prior_batch"))
-        (self._entries(current, committed).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(f"{self.root}/batches"))
+        (self._entries(current, committed, self._statistics(buckets)).withColumn("bucket", self._bucket())
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch", "bucket").parquet(f"{self.root}/batches"))
 
     def commit_pending(self, batches: list[str]) -> int:
         """Commit prepared batches in order; returns how many were committed."""
@@ -197,18 +229,21 @@ class WinrateStore:
             count += 1
         return count
 
-    def _committed_batches(self, done: list[str]) -> DataFrame | None:
+    def _committed_batches(self, buckets: list[int] | None = None) -> DataFrame | None:
+        """Entries of the committed batches, of all matches or of those in some ranges of ids."""
+        done = self.applied()
         if not done:
             return None
         # Batches are names: without a declared type Spark reads those like dates or numbers as such.
         path = f"{self.root}/batches"
         fields = ", ".join(f"{name} {'string' if name == 'batch' else kind}"
                            for name, kind in self.spark.read.parquet(path).dtypes)
-        return self.spark.read.schema(fields).parquet(path).where(F.col("batch").isin(done))
+        found = self.spark.read.schema(fields).parquet(path).where(F.col("batch").isin(done))
+        return found if buckets is None else found.where(F.col("bucket").isin(buckets))
 
     def current_records(self) -> DataFrame:
         """(match_id, ingested_at) of the record that each merged match has now."""
-        return (self._committed_batches(self.applied()).where(F.col("kind") == "match")
+        return (self._committed_batches().where(F.col("kind") == "match")
                 .groupBy("match_id").agg(F.max("ingested_at").alias("ingested_at")))
 
     # -- merge -------------------------------------------------------------
@@ -219,33 +254,28 @@ class WinrateStore:
         self.prepare(rows.withColumn("batch", F.lit(batch)))
         return self.commit_pending([batch]) == 1
 
-    def _commit(self, batch: str, done: list[str]) -> None:
-        """Apply the prepared entries of ``batch`` to the served table and commit it."""
+    def _delta(self, batch: str) -> DataFrame:
+        """By how much ``batch`` changes the games and wins of each key it touches."""
         path = f"{self.root}/batches/batch={batch}"
         if not _path_exists(self.spark, path):
             # Every row of the batch was older than the match's current record.
-            self._write_version(batch, done, None)
-            return
+            return self.spark.createDataFrame([], CHANGES_SCHEMA)
         mine = self.spark.read.parquet(path).where(F.col("kind").isin("rank", "unrank"))
         sign = F.when(F.col("kind") == "rank", F.lit(1)).otherwise(F.lit(-1))
-        delta = (mine.groupBy("account_id", "position")
-                 .agg(F.sum(sign).cast("bigint").alias("dg"),
-                      F.sum(sign * F.col("win").cast("int")).cast("bigint").alias("dw")))
-        self._write_version(batch, done, delta)
-
-    def _write_version(self, batch: str, done: list[str], delta: DataFrame | None) -> None:
-        if delta is None:
-            delta = self.spark.createDataFrame([], "account_id bigint, position int, dg bigint, dw bigint")
-        old = self.served().select(F.col("user_id").alias("account_id"), "position", "games", "wins")
-        merged = (old.join(delta, ["account_id", "position"], "full_outer")
-                  .select(F.col("account_id").alias("user_id"), "position",
-                          (F.coalesce("games", F.lit(0)) + F.coalesce("dg", F.lit(0))).alias("games"),
-                          (F.coalesce("wins", F.lit(0)) + F.coalesce("dw", F.lit(0))).alias("wins"),
-                          F.col("dg").isNotNull().alias("changed"))
-                  .where((F.col("games") > 0) | F.col("changed"))
-                  .withColumn("winrate", F.when(F.col("games") > 0, F.col("wins") / F.col("games"))))
+        return (mine.groupBy(F.col("account_id").alias("user_id"), "position")
+                .agg(F.sum(sign).cast("bigint").alias("games"),
+                     F.sum(sign * F.col("win").cast("int")).cast("bigint").alias("wins")))
+
+    def _commit(self, batch: str, done: list[str]) -> None:
+        """Write the changes of ``batch``, with those of earlier batches where its version sums them, and so commit it."""
+        n = len(done) + 1
+        earlier = [k for k in _summed(n - 1) if k > n - (n & -n)]
+        changes = self._delta(batch)
+        if earlier:
+            changes = (changes.unionByName(self._changes(earlier)).groupBy("user_id", "position")
+                       .agg(F.sum("games").alias("games"), F.sum("wins").alias("wins")))
         # Writing the version is the commit: its _SUCCESS marker records the batch.
-        merged.write.mode("overwrite").parquet(f"{self.root}/versions/v={batch}")
+        changes.where("games <> 0 OR wins <> 0").write.mode("overwrite").parquet(f"{self.root}/versions/v={batch}")
         self._done = done + [batch]
 
 

@@ -145,3 +145,40 @@ def test_hourly_counts_emit_the_windows_that_each_batch_changes(spark, tmp_path)
     assert emitted(1) == [(0, 1, 3), (2, 22, 1)]
     served = {(r.game_mode, r.matches) for r in hourly.served_counts(spark, root).collect()}
     assert served == {(1, 3), (1, 1), (22, 1)}
+
+
+def test_a_merge_reads_the_ranges_of_ids_that_it_touches(spark, tmp_path):
+    """Eight batches, each of new matches and, twice, of a match that was dumped before."""
+    hour, size = dt.timedelta(hours=1), 100
+    batches, stats = [], []
+    for k in range(8):
+        match_id = 1000 + size * k
+        batches.append([match_row(match_id, RADIANT + DIRE, "t", ingested_at=START + k * hour)])
+        stats += team_stats(match_id, RADIANT, RADIANT_SLOTS) + team_stats(match_id, DIRE, DIRE_SLOTS)
+    for k in (4, 7):
+        batches[k].append(match_row(1000, RADIANT + DIRE, "f" if k == 4 else "t", ingested_at=START + k * hour))
+    folder = write_tables(spark, [row for rows in batches for row in rows], stats)
+    md = tables.match_dump(spark, folder)
+    store = INC.WinrateStore(spark, str(tmp_path / "store"), tables.player_stats(spark, folder), bucket_ids=size)
+    read = []
+    committed = store._committed_batches
+
+    def recorded(buckets=None):
+        found = committed(buckets)
+        if found is not None:
+            read.append(found.count())
+        return found
+
+    store._committed_batches = recorded
+    for k in range(8):
+        at = F.lit((START + k * hour).isoformat()).cast("timestamp")
+        assert store.merge(f"{k:03d}", md.where(F.col("ingested_at") == at))
+        expected = FL.compute_position_winrates(spark, write_tables(
+            spark, [row for rows in batches[:k + 1] for row in rows], stats)) if k in (4, 7) else None
+        if expected:
+            assert as_multiset(spark_rows(store.winrates())) == as_multiset(spark_rows(expected))
+    # Only the two batches with the old match read anything: its record, ten ranked rows, and once those replaced.
+    assert read == [0] * 3 + [11] + [0] * 2 + [11 + 21]
+    changed = {(r.user_id, r.position): (r.games, r.wins) for r in store.changes("004").collect()}
+    assert changed == {(a, p + 1): (5, 4 if team is RADIANT else 1) for team in (RADIANT, DIRE) for p, a in enumerate(team)}
+    assert [len(INC._summed(n)) for n in (1, 2, 3, 8, 12)] == [1, 1, 2, 1, 2]
