@@ -293,11 +293,12 @@ def vocabulary_path(name: str = DEFAULT_VOCABULARY) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def encode(docs: DataFrame, path: str | None = None) -> DataFrame:
+def encode(docs: DataFrame, path: str | None = None, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """(doc_id, token_ids, token_offsets) of ``docs``: ids and the byte at which each token starts.
 
     A null or empty text has no tokens.  Repeated rows are encoded each.
-    Other columns are left out.
+    Of other columns those in ``keep`` follow, the rest are left out.  Repeated
+    rows are encoded each, texts of any length whole; an empty table stays empty.
     """
     path = path or vocabulary_path()
 
@@ -312,11 +313,13 @@ def encode(docs: DataFrame, path: str | None = None) -> DataFrame:
                 places = (ends[:-1] - np.repeat(offsets[:-1], np.diff(bounds))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].slice(first, end - first), pa.ListArray.from_arrays(bounds, pa.array(ids)),
-                     pa.ListArray.from_arrays(bounds, pa.array(places))], ["doc_id", "token_ids", "token_offsets"])
+                     pa.ListArray.from_arrays(bounds, pa.array(places)),
+                     *[batch[c].slice(first, end - first) for c in keep]], ["doc_id", "token_ids", "token_offsets", *keep])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        rows, f"doc_id {kind}, token_ids array<int>, token_offsets array<int>")
+    kinds = {name: docs.schema[name].dataType.simpleString() for name in ("doc_id", *keep)}
+    return docs.select("doc_id", "text", *keep).mapInArrow(
+        rows, f"doc_id {kinds['doc_id']}, token_ids array<int>, token_offsets array<int>"
+              + "".join(f", `{name}` {kinds[name]}" for name in keep))
 
 
 def _decoded(words: Vocabulary, batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[bytes], list[bytes]]]:

@@ -94,23 +94,27 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), total_s
     """
     added = ("source_size", "target", "moments")
     docs = docs.drop(*added)
-    order, part, ahead, rank, place, join_source, join_part = unused_names(
-        docs, "random_order", "order_range", "words_ahead", "source_rank", "place", "source_joined", "range_joined")
+    order, part, ahead, rank, place, known, name = unused_names(
+        docs, "random_order", "order_range", "words_ahead", "source_rank", "place", "source_known", "source_name")
+    # With keys that are never null, the sums and the join below share one shuffle of the documents.
+    key = [name, known, part]
     docs_sized = (docs.withColumn("size", F.coalesce(F.col("size").cast("long"), F.lit(0)))
                   .withColumn(order, F.xxhash64(F.lit(seed), F.col("doc_id")))
-                  .withColumn(part, F.floor((F.col(order) / float(1 << 63) + 1) / 2 * ORDER_RANGES).cast("int")))
-    in_ranges = docs_sized.groupBy("source", part).agg(F.sum("size").alias("range_size"))
-    sources = source_targets(in_ranges.groupBy("source").agg(F.sum("range_size").alias("source_size")),
+                  .withColumn(part, F.floor((F.col(order) / float(1 << 63) + 1) / 2 * ORDER_RANGES).cast("int"))
+                  .withColumn(name, F.coalesce(F.col("source").cast("string"), F.lit("")))
+                  .withColumn(known, F.col("source").isNotNull()))
+    in_ranges = docs_sized.groupBy(*key).agg(F.sum("size").alias("range_size"))
+    sizes = in_ranges.groupBy(name, known).agg(F.sum("range_size").alias("source_size"))
+    sources = source_targets(sizes.withColumn("source", F.when(F.col(known), F.col(name))),
                              "source", "source_size", weights, total_share, max_repeats)
-    earlier = Window.partitionBy("source").orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
-    ranges = (in_ranges.select("source", part, F.coalesce(F.sum("range_size").over(earlier), F.lit(0)).alias(ahead))
-              .withColumnsRenamed({"source": join_source, part: join_part})
-              .join(sources, F.col(join_source).eqNullSafe(F.col("source"))).drop("source")
-              .withColumnRenamed("source_rank", rank))
-    inside = Window.partitionBy("source", part).orderBy(order, "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    sources = sources.select(F.coalesce("source", F.lit("")).alias(name), F.col("source").isNotNull().alias(known),
+                             "source_size", F.col("source_rank").alias(rank), "target")
+    earlier = Window.partitionBy(name, known).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = (in_ranges.select(*key, F.coalesce(F.sum("range_size").over(earlier), F.lit(0)).alias(ahead))
+              .join(sources, [name, known]))
+    inside = Window.partitionBy(*key).orderBy(order, "doc_id").rowsBetween(Window.unboundedPreceding, 0)
     found = (docs_sized.withColumn(place, F.sum("size").over(inside) - F.col("size") / 2)
-             .join(ranges, F.col("source").eqNullSafe(F.col(join_source)) & (F.col(part) == F.col(join_part)))
-             .withColumn(place, F.col(place) + F.col(ahead)))
+             .join(ranges, key).withColumn(place, F.col(place) + F.col(ahead)))
     reads = F.least(F.floor((F.col("target") - F.col(place)) / F.col("source_size")) + 1, F.lit(max_repeats))
     share = lambda k: (F.col(place) + k * F.col("source_size")) / F.col("target")
     due = lambda k: F.element_at(F.array(*[moment(share(k), s) for s in curriculum]),
@@ -120,11 +124,13 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), total_s
     return found.withColumn("moments", moments).select(*docs.columns, *added)
 
 
-def in_training_order(mixed: DataFrame) -> DataFrame:
-    """One row for each time that a document is read, sorted by that moment; without the columns of the mix."""
-    at, = unused_names(mixed, "moment")
-    return (mixed.withColumn(at, F.explode("moments")).orderBy(at, "doc_id")
-            .drop(at, "source_size", "target", "moments"))
+def in_training_order(mixed: DataFrame, moment_name: str = "moment") -> DataFrame:
+    """One row for each time that a document is read, sorted by that moment; without the other columns of the mix.
+
+    Files don't keep the order of rows when they are read again; the column ``moment_name`` does.
+    """
+    return (mixed.withColumn(moment_name, F.explode("moments")).orderBy(moment_name, "doc_id")
+            .drop("source_size", "target", "moments"))
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:

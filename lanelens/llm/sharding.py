@@ -99,8 +99,9 @@ def shard_documents(spark: SparkSession, folder: str, shards: int = 16) -> DataF
     ``size`` is the text's UTF-8 bytes plus 1; a null text has size 1 and checksum 0.
     """
     text = F.coalesce("text", F.lit("")).cast("binary")
-    placed = assign_shards(documents(spark, folder), storage_tree(shards))
+    figures = documents(spark, folder).select(
+        "doc_id", (F.octet_length(text).cast("long") + 1).alias("size"), F.crc32(text).alias("text_crc32"))
+    placed = assign_shards(figures, storage_tree(shards))
     grown = [*storage_tree(shards), Shard(shards, "added/rack0", "added")]
     return with_shard(placed, grown, name="grown_shard").select(
-        "doc_id", (F.octet_length(text).cast("long") + 1).alias("size"), F.crc32(text).alias("text_crc32"),
-        F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")

@@ -1,7 +1,9 @@
 """Join documents whose sets of 5-word shingles have a Jaccard similarity of at least 0.8.
 
-Shingles are ordered from rare to common, by counts over all documents held
-in a small table of counters (any fixed order is right; a good one is fast).
+Shingles are ordered from rare to common (any fixed order is right; a good one
+is fast).  A small table of counters over all documents gives a first order.
+As many shingles share one counter, those that still start many sets in this
+order are counted exactly, and come last in the final order.
 Similar sets must share shingles near the start of that order, so only those
 are compared, and sets are treated by size:
 
@@ -41,6 +43,9 @@ SHINGLE_WORDS = 5
 #: Counters in which shingles are counted; several share one.
 COUNTERS = 1 << 17
 CHUNK = 1 << 12
+#: Shingles that so many sets start with count as common, and places in the table that marks them.
+COMMON_SETS = 4
+MARKS = 1 << 20
 #: Comparing one pair of sets costs as much as shuffling so many list entries.
 COMPARE_COST = 1.0
 
@@ -122,14 +127,17 @@ def light_limit(counts: np.ndarray) -> int:
     return int(5 * firsts) - 1 if firsts >= 2 else 0
 
 
-def list_entries(docs: DataFrame, counts: np.ndarray, light: int) -> DataFrame:
-    """(entry, doc_id, size, place): the lists that each set enters, and the place of the entry in its order."""
-    # More than 2^20 documents with one shingle are as common as any.
-    rank = np.minimum(counts, (1 << 20) - 1).astype(np.uint64) << np.uint64(44)
+def list_entries(docs: DataFrame, counts: np.ndarray, light: int, common: np.ndarray | None = None) -> DataFrame:
+    """(entry, doc_id, size, place): the lists that each set enters, and the place of the entry in its order.
+
+    ``common`` has the order's upper bits for each mark: how common the shingles with that mark are.
+    """
+    rank = (np.log2(1.0 + counts) * 512).astype(np.uint64) << np.uint64(44)
+    upper = (np.zeros(MARKS, np.uint64) if common is None else common.astype(np.uint64)) << np.uint64(59)
 
     def entries(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         size = len(found)
-        key = rank[found & np.uint64(COUNTERS - 1)] | (found >> np.uint64(20))
+        key = upper[found & np.uint64(MARKS - 1)] | rank[found & np.uint64(COUNTERS - 1)] | (found >> np.uint64(20))
         firsts = size - least_overlap(size) + 1
         ordered = found[np.argsort(key, kind="stable")[:firsts + 1]]
         one, place = ordered[:firsts], np.arange(min(firsts, size))
@@ -161,6 +169,24 @@ def list_entries(docs: DataFrame, counts: np.ndarray, light: int) -> DataFrame:
         rows, "entry long, doc_id long, size int, place int")
 
 
+def common_shingles(entries: DataFrame) -> np.ndarray:
+    """How common the shingles of each mark are, as a logarithm, from ``entries`` of single shingles.
+
+    A rare shingle that shares its mark with a common one is taken for common.  MARKS numbers reach the driver at most.
+    """
+    long = entries.groupBy("entry").count().where(F.col("count") >= COMMON_SETS)
+    found = (long.groupBy(F.col("entry").bitwiseAND(F.lit(MARKS - 1)).alias("mark"))
+             .agg(F.least(F.floor(F.log2(F.max("count"))), F.lit(31)).cast("int").alias("level"))).toArrow()
+    common = np.zeros(MARKS, np.uint8)
+    common[found["mark"].to_numpy()] = found["level"].to_numpy()
+    return common
+
+
+def _starts_pair() -> Column:
+    """Whether a set can share this entry, as its first common one, with a similar set that is no smaller."""
+    return 9 * (F.col("size") - F.col("place")) >= 8 * F.col("size")
+
+
 def _may_be_similar(a: str, b: str) -> Column:
     """Whether two entries of a list leave room for enough common shingles, as none come before the first common one."""
     size_a, size_b = F.col(f"{a}.size"), F.col(f"{b}.size")
@@ -205,31 +231,35 @@ def find_similar(docs: DataFrame) -> DataFrame:
     # plain joins, in which adaptive execution can split a long list.
     representatives = docs.select(F.col("doc_id").cast("long"), "text").join(
         classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    entries = list_entries(representatives, counts, light_limit(counts))
-    shared = materialize(entries.groupBy("entry").count().where("count > 1").select("entry"), f"{work}/shared")
-    met = materialize(entries.join(shared, "entry", "left_semi"), f"{work}/met")
-    main = materialize(met.groupBy("entry").agg(F.min(F.struct("place", "size", "doc_id")).alias("main")), f"{work}/main")
-    lists = materialize(met.join(main, "entry"), f"{work}/lists")
+    common = common_shingles(list_entries(representatives, counts, 0))
+    entries = list_entries(representatives, counts, light_limit(counts), common)
+    # Of two similar sets the smaller one starts with what they share, or the list can't link them.
+    shared = materialize(entries.groupBy("entry").agg(F.count(F.lit(1)).alias("n"), F.max(_starts_pair()).alias("starts"))
+                         .where("n > 1 AND starts").select("entry"), f"{work}/shared")
+    lists = materialize(entries.join(shared, "entry", "left_semi"), f"{work}/lists")
+    main = materialize(lists.groupBy("entry").agg(F.min(F.struct("place", "size", "doc_id")).alias("main")), f"{work}/main")
     texts = materialize(docs.select(F.col("doc_id").cast("long"), "text")
                         .join(lists.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]),
                         f"{work}/texts")
 
     me = lists.withColumn("me", F.struct("place", "size", "doc_id"))
-    to_main = (me.where("doc_id <> main.doc_id").where(_may_be_similar("me", "main"))
+    to_main = (me.join(main, "entry").where("doc_id <> main.doc_id").where(_may_be_similar("me", "main"))
                .select(F.col("doc_id").alias("a"), F.col("main.doc_id").alias("b")).distinct())
+    to_main = materialize(to_main, f"{work}/to-main")
     links = materialize(linked(to_main, texts), f"{work}/links-to-main")
     nodes = texts.select(F.col("doc_id").alias("node"))
     found = materialize(connected_components(nodes, links.distinct()), f"{work}/components")
 
     # What is not yet in the component of its list's main member meets all members of other components.
     labels = found.select(F.col("account_id").alias("doc_id"), "component")
-    labelled = me.join(labels, "doc_id").join(
-        labels.select(F.col("doc_id").alias("main_id"), F.col("component").alias("main_component")),
-        F.col("main.doc_id") == F.col("main_id"))
-    labelled = materialize(labelled.select("entry", "me", "component", "main_component"), f"{work}/labelled")
-    outside = labelled.where("component <> main_component").select(
-        "entry", F.col("me").alias("x"), F.col("component").alias("of_x"))
-    rest = (outside.join(labelled, "entry")
+    labelled = me.select("entry", "doc_id", "me", _starts_pair().alias("starts")).join(labels, "doc_id").drop("doc_id")
+    mains = main.select("entry", F.col("main.doc_id").alias("doc_id")).join(
+        labels, "doc_id").select("entry", F.col("component").alias("main_component"))
+    outside = materialize(labelled.join(mains, "entry").where("component <> main_component").select(
+        "entry", "starts", F.col("me").alias("x"), F.col("component").alias("of_x")), f"{work}/outside")
+    starting = labelled.where("starts").drop("starts")
+    rest = (outside.drop("starts").join(starting, "entry")
+            .unionByName(outside.where("starts").drop("starts").join(labelled.where("NOT starts").drop("starts"), "entry"))
             .where((F.col("of_x") != F.col("component")) & _may_be_similar("x", "me"))
             .select(F.greatest("x.doc_id", "me.doc_id").alias("a"), F.least("x.doc_id", "me.doc_id").alias("b")).distinct())
     more = materialize(linked(rest.join(to_main.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")),

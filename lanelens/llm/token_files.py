@@ -14,6 +14,7 @@ a bounded cache.
 from __future__ import annotations
 
 import os
+import unicodedata
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -89,9 +90,12 @@ class WordEncoder:
         """Put the ids of new words into the cache.
 
         Letters end with a token that says so, which tells words of letters
-        apart.  Signs after them are learned once for all words.
+        apart.  Signs after them are learned once for all words.  The tokenizer
+        brings text to NFC, which splits some letters; the mark that comes last
+        then joins the signs, so such words are learned whole.
         """
-        stems = {w: stem for w in words if (stem := w.rstrip(self.SIGNS)).decode().lower().isalpha()}
+        letters_alone = lambda stem: unicodedata.normalize("NFC", stem.decode().lower()).isalpha()
+        stems = {w: stem for w in words if letters_alone(stem := w.rstrip(self.SIGNS))}
         letters = [s for s in dict.fromkeys(stems.values()) if s not in self.cache]
         others = [w for w in words if w not in stems]
         others += {w[len(stem):] for w, stem in stems.items()} - self.cache.keys() - {b"", *others}
