@@ -5,7 +5,7 @@
 3. Of each group of near copies one stays.
 4. Sources are mixed to their target weights: documents come in the order of
    the training, some twice, some of an oversized source not at all.
-5. Texts become token ids.
+5. Texts become token ids, each with the moment of the training at which it is read.
 """
 
 from __future__ import annotations
@@ -14,29 +14,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanelens.llm import byte_bpe, exact_copies, mixing, similar_sets, toxicity
-from lanelens.llm.frames import documents
+from lanelens.llm.frames import documents, unused_names
 from lanelens.session import materialize, run_folder
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The documents that the model, trained on the labels in ``sf_dir``, doesn't take for toxic; null texts stay."""
     return toxicity.drop_toxic(docs, toxicity.train_on_folder(spark, sf_dir))
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The longest document of each group whose texts are equal but for white space, repeated rows once."""
     return exact_copies.drop_copies(docs)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The first document of each group of near copies, and every one without words."""
     return similar_sets.keep_one_of_each(docs)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    sized = docs.withColumn("size", mixing.n_words(F.col("text")))
-    return mixing.in_training_order(mixing.mix_sources(sized)).select(*docs.columns)
+    """The documents as often as the training reads them, sorted by the moment (0 to 1), which is added as the last column.
+
+    Other columns stay as they are, whatever their names.  An empty table stays empty.
+    """
+    moment, = unused_names(docs, "training_moment")
+    sized = docs.select("doc_id", "source", mixing.n_words(F.col("text")).alias("size"), F.struct("*").alias("document"))
+    return mixing.in_training_order(mixing.mix_sources(sized)).select("document.*", F.col("moment").alias(moment))
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return byte_bpe.encode(docs)
+    """Token ids and offsets of each document, with the moment at which it is read: the last column of ``docs``."""
+    return byte_bpe.encode(docs, keep=docs.columns[-1:])
 
 
 STAGES = [
