@@ -211,6 +211,24 @@ def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         rows, "hi long, lo long")
 
 
+def _representatives(docs: DataFrame, sets: DataFrame, classes: DataFrame, work: str) -> DataFrame:
+    """(doc_id, text), one row for each id, without the ids that represent no class.
+
+    Most documents represent one.  So the others are found and left out, and
+    repeated ids are treated apart: both are few, and texts seldom move.
+    """
+    ids = sets.where("set_id IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"))
+    others = materialize(ids.join(classes, F.col("doc_id") == F.col("first_id"), "left_anti").select("doc_id"),
+                         f"{work}/others")
+    repeated = materialize(ids.where("rows > 1").select("doc_id"), f"{work}/repeated")
+    left = (docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
+            .join(others, "doc_id", "left_anti"))
+    if repeated.isEmpty():
+        return left
+    return left.join(repeated, "doc_id", "left_anti").unionByName(
+        left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+
+
 def find_similar(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) for each row: the smallest id that a chain of similar documents leads to.
 
@@ -227,10 +245,10 @@ def find_similar(docs: DataFrame) -> DataFrame:
                           f"{work}/classes")
     members = sets.join(classes, "set_id", "left")
 
+    representatives = materialize(_representatives(docs, sets, classes, work), f"{work}/representatives")
+
     # Counts and main members are combined before they are shuffled.  Written first, they meet the entries in
     # plain joins, in which adaptive execution can split a long list.
-    representatives = docs.select(F.col("doc_id").cast("long"), "text").join(
-        classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     common = common_shingles(list_entries(representatives, counts, 0))
     entries = list_entries(representatives, counts, light_limit(counts), common)
     # Of two similar sets the smaller one starts with what they share, or the list can't link them.
@@ -238,16 +256,13 @@ def find_similar(docs: DataFrame) -> DataFrame:
                          .where("n > 1 AND starts").select("entry"), f"{work}/shared")
     lists = materialize(entries.join(shared, "entry", "left_semi"), f"{work}/lists")
     main = materialize(lists.groupBy("entry").agg(F.min(F.struct("place", "size", "doc_id")).alias("main")), f"{work}/main")
-    texts = materialize(docs.select(F.col("doc_id").cast("long"), "text")
-                        .join(lists.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]),
-                        f"{work}/texts")
 
     me = lists.withColumn("me", F.struct("place", "size", "doc_id"))
     to_main = (me.join(main, "entry").where("doc_id <> main.doc_id").where(_may_be_similar("me", "main"))
                .select(F.col("doc_id").alias("a"), F.col("main.doc_id").alias("b")).distinct())
     to_main = materialize(to_main, f"{work}/to-main")
-    links = materialize(linked(to_main, texts), f"{work}/links-to-main")
-    nodes = texts.select(F.col("doc_id").alias("node"))
+    links = materialize(linked(to_main, representatives), f"{work}/links-to-main")
+    nodes = lists.select(F.col("doc_id").alias("node")).distinct()
     found = materialize(connected_components(nodes, links.distinct()), f"{work}/components")
 
     # What is not yet in the component of its list's main member meets all members of other components.
@@ -263,7 +278,7 @@ def find_similar(docs: DataFrame) -> DataFrame:
             .where((F.col("of_x") != F.col("component")) & _may_be_similar("x", "me"))
             .select(F.greatest("x.doc_id", "me.doc_id").alias("a"), F.least("x.doc_id", "me.doc_id").alias("b")).distinct())
     more = materialize(linked(rest.join(to_main.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")),
-                                        ["a", "b"], "left_anti"), texts), f"{work}/links-across")
+                                        ["a", "b"], "left_anti"), representatives), f"{work}/links-across")
     if not more.isEmpty():
         found = connected_components(nodes, links.unionByName(more).distinct())
     labels = found.select(F.col("account_id").alias("first_id"), "component")
@@ -275,6 +290,8 @@ def find_similar(docs: DataFrame) -> DataFrame:
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of similar ones, that with the smallest ``doc_id``; rows without an id stay."""
     drop = find_similar(docs).where("doc_id <> component_id").select("doc_id").distinct()
+    # Written first, its size is known, and a short list spares the texts a shuffle.
+    drop = materialize(drop, f"{run_folder(docs.sparkSession, 'near-copies')}/dropped")
     return docs.join(drop, "doc_id", "left_anti").select(*docs.columns)
 
 
