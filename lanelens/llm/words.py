@@ -86,3 +86,9 @@ def ngrams(words: np.ndarray, n: int) -> np.ndarray:
 def owners(first: np.ndarray) -> np.ndarray:
     """The text that each item belongs to, from the first item of each text and the total."""
     return np.repeat(np.arange(len(first) - 1), np.diff(first))
+
+
+def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places ``start``, ``start + 1``, ... of runs of ``sizes`` items, one run after the other."""
+    ends = np.cumsum(sizes)
+    return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
