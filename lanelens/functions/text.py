@@ -80,3 +80,9 @@ def account_ref(c: str | Column) -> Column:
     """Account id named by typed text: spaces/tabs trimmed, optional minus, ASCII digits."""
     t = F.regexp_replace(_col(c), "\\A[ \\t]+|[ \\t]+\\z", "")
     return F.when(is_integer_text(t), t.try_cast("bigint"))
+
+
+def integer_array(c: str | Column, kind: str = "bigint") -> Column:
+    """A JSON array of integers as an array of ``kind``, null for anything else."""
+    # The parser stops at the end of the array, whatever follows.
+    return F.when(_col(c).rlike(r"^[^\]]*\]\s*$"), F.from_json(_col(c), f"array<{kind}>"))

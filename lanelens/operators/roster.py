@@ -79,8 +79,8 @@ def roster_seats(matches: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
             .drop("complete"))
 
 
-def ranked_matches(match_dump: DataFrame) -> DataFrame:
-    """Current records of full-lobby, mode-1 matches (match_id, radiant_win, roster).
+def ranked_matches(match_dump: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Current records of full-lobby, mode-1 matches (match_id, radiant_win, roster, then ``carry``).
 
     The roster document is parsed before the shuffle that picks each
     match's current record, so the shuffle carries the compact record
@@ -91,9 +91,9 @@ def ranked_matches(match_dump: DataFrame) -> DataFrame:
     counts = (F.col("human_players") == FULL_LOBBY) & (F.col("game_mode") == RANKED_MODE)
     compact = with_compact_roster(
         match_dump.withColumn("pgroup", F.when(counts, F.col("pgroup"))),
-        ("match_id", "ingested_at", "radiant_win", "human_players", "game_mode"))
-    current = latest_per_match(compact, ["radiant_win", "human_players", "game_mode", "roster"])
-    return ranked_mode(full_lobby(current)).select("match_id", "radiant_win", "roster")
+        ("match_id", "ingested_at", "radiant_win", "human_players", "game_mode", *carry))
+    current = latest_per_match(compact, ["radiant_win", "human_players", "game_mode", "roster", *carry])
+    return ranked_mode(full_lobby(current)).select("match_id", "radiant_win", "roster", *carry)
 
 
 def matches_of_account(matches: DataFrame, account_id: int) -> DataFrame:

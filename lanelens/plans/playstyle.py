@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lanelens.functions.text import integer_array
 from lanelens.operators import teams as TM
 from lanelens.plans import flagship as FL
 from lanelens.sources import tables
@@ -44,15 +45,9 @@ def hero_item_builds(spark: SparkSession, folder: str) -> DataFrame:
     return item_builds(TM.ranked_rows(FL.roster(spark, folder), stats, extra=("items",)))
 
 
-def _numbers(text: str, kind: str) -> Column:
-    """A JSON array of integers as an array, null for anything else."""
-    # The parser stops at the end of the array, whatever follows.
-    return F.when(F.col(text).rlike(r"^[^\]]*\]\s*$"), F.from_json(text, f"array<{kind}>"))
-
-
 def farm_series() -> Column:
     """(game_time, gold, xp) arrays of a statistics row; null unless all three are integers and equally long."""
-    times, gold, xp = _numbers("times", "int"), _numbers("gold_t", "bigint"), _numbers("xp_t", "bigint")
+    times, gold, xp = integer_array("times", "int"), integer_array("gold_t", "bigint"), integer_array("xp_t", "bigint")
     return F.struct(times.alias("game_time"), gold.alias("gold"), xp.alias("xp"))
 
 

@@ -9,7 +9,8 @@ import os
 import pytest
 
 from lanelens.plans import (
-    careers, coverage, exports, flagship, jobs, lookup, playstyle, quality, reports, text_dump,
+    benchmarks, careers, coverage, drafting, exports, flagship, history, jobs, leads, lookup, playstyle, quality, reports,
+    text_dump,
 )
 from tests.support import assert_same_rows, duckdb_rows, sf_folder
 
@@ -85,6 +86,12 @@ CASES = [
     ("hero_item_builds", playstyle.hero_item_builds, playstyle.HERO_ITEM_BUILDS_SQL),
     ("position_farm_timeline", playstyle.position_farm_timeline, playstyle.POSITION_FARM_TIMELINE_SQL),
     ("unranked_teams", coverage.unranked_teams, coverage.UNRANKED_TEAMS_SQL),
+    ("draft_pick_ban_rates", drafting.draft_pick_ban_rates, drafting.DRAFT_PICK_BAN_RATES_SQL),
+    ("role_balance_winrates", drafting.role_balance_winrates, drafting.ROLE_BALANCE_WINRATES_SQL),
+    ("lead_conversion", leads.lead_conversion, leads.LEAD_CONVERSION_SQL),
+    ("player_benchmarks", benchmarks.player_benchmarks, benchmarks.PLAYER_BENCHMARKS_SQL),
+    ("score_weight_ablation", benchmarks.score_weight_ablation, benchmarks.SCORE_WEIGHT_ABLATION_SQL),
+    ("player_form_features", history.player_form_features, history.PLAYER_FORM_FEATURES_SQL),
     ("format_csv_line", exports.format_csv_line, reports.FORMAT_CSV_LINE_SQL),
 ]
 
