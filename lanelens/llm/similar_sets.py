@@ -46,6 +46,8 @@ CHUNK = 1 << 12
 #: Shingles that so many sets start with count as common, and places in the table that marks them.
 COMMON_SETS = 4
 MARKS = 1 << 20
+#: Bits that tell which texts are compared; several ids share one.
+ID_BITS = 1 << 24
 #: Comparing one pair of sets costs as much as shuffling so many list entries.
 COMPARE_COST = 1.0
 
@@ -194,6 +196,18 @@ def _may_be_similar(a: str, b: str) -> Column:
     return 9 * room >= 4 * (size_a + size_b)
 
 
+def texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """``texts`` (doc_id, text) without nearly all that are not among ``ids`` (doc_id), found before any text is shuffled.
+
+    A table of ID_BITS bits at most is broadcast, however many ids there are.
+    """
+    bit = F.xxhash64("doc_id").bitwiseAND(F.lit(ID_BITS - 1))
+    bits = (ids.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).alias("word"))
+            .agg(F.expr("bit_or(shiftleft(1L, cast(bit & 63 AS int)))").alias("bits")))
+    return (texts.withColumn("bit", bit).withColumn("word", F.shiftright("bit", 6)).join(F.broadcast(bits), "word")
+            .where("getbit(bits, cast(bit & 63 AS int)) = 1").select("doc_id", "text"))
+
+
 def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of ``pairs`` (a, b) whose sets are similar, compared in full."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,7 +220,8 @@ def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
     with_texts = pairs
     for side in ("a", "b"):
-        with_texts = with_texts.join(texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")), side)
+        wanted = texts_of(texts, pairs.select(F.col(side).alias("doc_id")))
+        with_texts = with_texts.join(wanted.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")), side)
     return with_texts.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"), "text_a", "text_b").mapInArrow(
         rows, "hi long, lo long")
 
@@ -277,8 +292,9 @@ def find_similar(docs: DataFrame) -> DataFrame:
             .unionByName(outside.where("starts").drop("starts").join(labelled.where("NOT starts").drop("starts"), "entry"))
             .where((F.col("of_x") != F.col("component")) & _may_be_similar("x", "me"))
             .select(F.greatest("x.doc_id", "me.doc_id").alias("a"), F.least("x.doc_id", "me.doc_id").alias("b")).distinct())
-    more = materialize(linked(rest.join(to_main.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")),
-                                        ["a", "b"], "left_anti"), representatives), f"{work}/links-across")
+    across = materialize(rest.join(to_main.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")),
+                                   ["a", "b"], "left_anti"), f"{work}/across")
+    more = materialize(linked(across, representatives), f"{work}/links-across")
     if not more.isEmpty():
         found = connected_components(nodes, links.unionByName(more).distinct())
     labels = found.select(F.col("account_id").alias("first_id"), "component")
