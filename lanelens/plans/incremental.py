@@ -212,7 +212,9 @@ class WinrateStore:
         current = (marked.withColumn("prior_batch", replaced)
                    .where("becomes_current")
                    .select("batch", "match_id", "ingested_at", *MATCH_COLUMNS, "prior_batch"))
+        # Gathered by folder first, or every task would write a file into every folder.
         (self._entries(current, committed, self._statistics(buckets)).withColumn("bucket", self._bucket())
+         .hint("rebalance", "batch", "bucket")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch", "bucket").parquet(f"{self.root}/batches"))
 

@@ -75,6 +75,16 @@ def test_prepared_but_uncommitted_batches_are_redone(spark, tmp_path):
     assert as_multiset(spark_rows(reopened.winrates())) == _batch_answer(spark, folder)
 
 
+def test_a_batch_writes_one_file_for_a_small_range_of_ids(spark, tmp_path):
+    matches = [match_row(m, RADIANT + DIRE, "t", ingested_at=START + dt.timedelta(days=m % 2)) for m in range(1, 41)]
+    stats = [s for m in range(1, 41) for s in team_stats(m, RADIANT, RADIANT_SLOTS)]
+    folder = write_tables(spark, matches, stats)
+    store = INC.WinrateStore(spark, str(tmp_path / "store"), tables.player_stats(spark, folder), bucket_ids=20)
+    assert INC.merge_daily_batches(store, tables.match_dump(spark, folder)) == 2
+    folders = list((tmp_path / "store" / "batches").glob("batch=*/bucket=*"))
+    assert len(folders) == 5 and all(len(list(f.glob("*.parquet"))) == 1 for f in folders)
+
+
 def test_stream_of_match_files_equals_batch_and_restarts(spark, tmp_path):
     folder = _season(spark)
     md = tables.match_dump(spark, folder)
