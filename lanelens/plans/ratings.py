@@ -43,13 +43,15 @@ def _period_update(seats: DataFrame, ratings: DataFrame) -> DataFrame:
 
     Team and opponent ratings come from two windows over the match, which
     share one shuffle by match_id; the changes are then summed per account.
+    The ratings are merged, not broadcast: they would pass through the driver
+    once per period.  Anonymous seats need none, so their account is no hot key.
     """
-    known = seats.join(ratings.select("account_id", "rating"), "account_id", "left")
-    rating = (F.when(F.col("account_id") == ANONYMOUS_ACCOUNT, F.lit(BASE_RATING))
-               .otherwise(F.coalesce("rating", F.lit(BASE_RATING))))
+    named = F.coalesce(F.col("account_id") != ANONYMOUS_ACCOUNT, F.lit(False))
     side = Window.partitionBy("match_id", "side")
     match = Window.partitionBy("match_id")
-    rated = known.withColumn("r", rating)
+    known = seats.where(named).join(ratings.select("account_id", "rating").hint("merge"), "account_id", "left")
+    rated = (known.withColumn("r", F.coalesce("rating", F.lit(BASE_RATING))).drop("rating")
+             .unionByName(seats.where(~named).withColumn("r", F.lit(BASE_RATING))))
     team = F.avg("r").over(side)
     opponent = ((F.sum("r").over(match) - F.sum("r").over(side))
                 / (F.count("r").over(match) - F.count("r").over(side)))
@@ -67,7 +69,8 @@ def strength_ratings(seats: DataFrame, work: str) -> DataFrame:
     """
     spark = seats.sparkSession
     if not is_complete(spark, f"{work}/seats"):
-        seats.write.mode("overwrite").partitionBy("period").parquet(f"{work}/seats")
+        # Gathered by period first, or every task would write a file for every period.
+        seats.hint("rebalance", "period").write.mode("overwrite").partitionBy("period").parquet(f"{work}/seats")
     stored = spark.read.parquet(f"{work}/seats")
     # The loop runs over time periods, whose number depends on the time span
     # covered, not on the data volume; each period is a distributed job.

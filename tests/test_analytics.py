@@ -124,6 +124,18 @@ def test_ratings_reward_winners(spark, tmp_path):
     assert RADIANT_SLOTS == (0, 1, 2, 3, 4)
 
 
+def test_ratings_are_not_broadcast_in_each_period(spark):
+    seats = spark.createDataFrame(
+        [(1, "r", 1, True), (1, "r", ANON, True), (1, "d", 2, False), (1, "d", None, False)],
+        "match_id long, side string, account_id long, win boolean")
+    known = spark.createDataFrame([(1, 1700.0), (2, 1500.0), (ANON, 9000.0)], "account_id long, rating double")
+    update = ratings._period_update(seats, known)
+    expected = 1 / (1 + 10 ** ((1500 - 1600) / 400))
+    assert {r.account_id: (round(r.delta, 9), r.games) for r in update.collect()} == {
+        1: (round(32 * (1 - expected), 9), 1), 2: (round(-32 * (1 - expected), 9), 1)}
+    assert "Broadcast" not in update._jdf.queryExecution().executedPlan().toString()
+
+
 def test_ratings_and_components_resume_from_written_iterations(spark, tmp_path):
     import datetime as dt
     import shutil
