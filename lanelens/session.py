@@ -12,6 +12,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -62,6 +64,17 @@ def materialize(df, path: str):
     return df.sparkSession.read.parquet(path)
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: int) -> Iterator[None]:
+    """The session with ``key`` set to ``value``, for what runs or starts inside the block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def completed_parts(spark: SparkSession, folder: str, key: str) -> list[str]:
     """Values ``v`` of the ``key=v`` sub-folders of ``folder`` that were written completely.
 

@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanelens.schemas import MATCH_ROW_SCHEMA
-from lanelens.session import run_folder
+from lanelens.session import run_folder, setting
 
 WINDOW = ("window_start", "game_mode")
+#: Partitions of each state at most.  Every task reports figures of all partitions to the driver, so what it
+#: receives in a micro-batch grows with their square.
+STATE_PARTITIONS = 48
 CHANGES_SCHEMA = "window_start timestamp, game_mode int, matches long, epoch long"
 
 
@@ -35,10 +38,13 @@ def stream_hourly_counts(spark: SparkSession, source: str, root: str,
         # A repeated micro-batch replaces what its first attempt wrote.
         changed.write.mode("overwrite").parquet(f"{root}/changes/epoch={epoch}")
 
-    query = (counts.writeStream.outputMode("update").foreachBatch(emit)
-             .option("checkpointLocation", f"{root}/checkpoint")
-             .trigger(availableNow=True)
-             .start())
+    # The stream takes the setting when it starts, and on a restart the number in its checkpoint.
+    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), STATE_PARTITIONS)
+    with setting(spark, "spark.sql.shuffle.partitions", partitions):
+        query = (counts.writeStream.outputMode("update").foreachBatch(emit)
+                 .option("checkpointLocation", f"{root}/checkpoint")
+                 .trigger(availableNow=True)
+                 .start())
     query.awaitTermination()
     return served_counts(spark, root)
 

@@ -157,6 +157,20 @@ def test_hourly_counts_emit_the_windows_that_each_batch_changes(spark, tmp_path)
     assert served == {(1, 3), (1, 1), (22, 1)}
 
 
+def test_hourly_counts_keep_their_state_in_a_bounded_number_of_partitions(spark, tmp_path):
+    folder, root = _season(spark), tmp_path / "hourly"
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    try:
+        counts = hourly.hourly_match_counts(spark, tables.table_path(folder, "match_dump"), root=str(root))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "60"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    for state in ("0", "1"):
+        assert len([p for p in (root / "checkpoint" / "state" / state).iterdir() if p.name.isdigit()]) == 48
+    assert as_multiset(spark_rows(counts)) == as_multiset(duckdb_rows(folder, hourly.HOURLY_MATCH_COUNTS_SQL))
+
+
 def test_a_merge_reads_the_ranges_of_ids_that_it_touches(spark, tmp_path):
     """Eight batches, each of new matches and, twice, of a match that was dumped before."""
     hour, size = dt.timedelta(hours=1), 100
