@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 from lanelens.llm.frames import documents, text_slices
 from lanelens.llm.words import PLACES, mix, ngrams, word_hashes
 from lanelens.plans.graph import connected_components
-from lanelens.session import materialize, run_folder
+from lanelens.session import materialize, run_folder, setting
 
 SHINGLE_WORDS = 5
 #: Counters in which shingles are counted; several share one.
@@ -48,6 +48,8 @@ COMMON_SETS = 4
 MARKS = 1 << 20
 #: Bits that tell which texts are compared; several ids share one.
 ID_BITS = 1 << 24
+#: Bytes of rows that a task hands to Python at a time; pairs of whole texts are wide.
+BATCH_BYTES = 4 << 20
 #: Comparing one pair of sets costs as much as shuffling so many list entries.
 COMPARE_COST = 1.0
 
@@ -251,6 +253,12 @@ def find_similar(docs: DataFrame) -> DataFrame:
     nothing.  Rows without an id have no component.  Repeated rows are copies
     of each other; of different texts under one id, one is compared.
     """
+    with setting(docs.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES):
+        return _components(docs)
+
+
+def _components(docs: DataFrame) -> DataFrame:
+    """The rows of ``find_similar``.  Every step that reads texts is written before this returns."""
     spark = docs.sparkSession
     work = run_folder(spark, "similar-sets")
     profiled = materialize(profile(docs), f"{work}/profile")
