@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lanelens.llm.frames import documents, unused_names
-from lanelens.session import materialize, run_folder
+from lanelens.session import materialize, run_folder, scratch_folder
 
 BLOCK_BYTES = 4096
 #: Groups of blocks, by hash, in which names are given out; a name is the group and a rank.
@@ -72,17 +72,19 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _named(keyed: DataFrame, path: str) -> DataFrame:
-    """(name, row, at, n, ...) for every place: equal keys get one integer, other keys another.
+    """(name, row, at, n, ...) for every place, written to ``path``: equal keys get one integer, other keys another.
 
-    ``keyed`` is written to ``path`` first, as both sides of the join must see the same lists.
+    ``keyed`` is written first, as both sides of the join must see the same lists.  Its keys can be as large as
+    all texts, so they go once the names are written.
     """
     first = F.col("places")[0]
-    keyed = materialize(keyed.select("key", "places", first["row"].alias("first_row"), first["at"].alias("first_at")), path)
     group = F.pmod(F.xxhash64("key"), F.lit(NAME_GROUPS))
     rank = F.dense_rank().over(Window.partitionBy("group").orderBy("key")).cast("long")
-    names = (keyed.select("key", "first_row", "first_at", group.alias("group"))
-             .select((F.col("group") * F.lit(1 << 40) + rank).alias("name"), "first_row", "first_at"))
-    return keyed.drop("key").join(names, ["first_row", "first_at"]).select("name", F.inline("places"))
+    with scratch_folder(keyed.sparkSession, "text-keys") as keys:
+        keyed = materialize(keyed.select("key", "places", first["row"].alias("first_row"), first["at"].alias("first_at")), keys)
+        names = (keyed.select("key", "first_row", "first_at", group.alias("group"))
+                 .select((F.col("group") * F.lit(1 << 40) + rank).alias("name"), "first_row", "first_at"))
+        return materialize(keyed.drop("key").join(names, ["first_row", "first_at"]).select("name", F.inline("places")), path)
 
 
 def text_names(docs: DataFrame) -> DataFrame:
@@ -93,7 +95,7 @@ def text_names(docs: DataFrame) -> DataFrame:
     """
     work = run_folder(docs.sparkSession, "text-names")
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
-    names = materialize(_named(rows.mapInArrow(_blocks, _KEYED), f"{work}/keys=0"), f"{work}/level=0")
+    names = _named(rows.mapInArrow(_blocks, _KEYED), f"{work}/level=0")
     levels = (names.agg(F.max("n")).first()[0] or 1) - 1
     done = names.where("n = 1")
     for level in range(1, levels.bit_length() + 1):
@@ -105,7 +107,7 @@ def text_names(docs: DataFrame) -> DataFrame:
                       *[F.max(c).alias(c) for c in ("doc_id", "chars", "sha256")]))
         key = F.concat(F.hex("left"), F.lit(" "), F.coalesce(F.hex("right"), F.lit(""))).cast("binary")
         keyed = pairs.select(key.alias("key"), F.struct("row", "at", "n", "doc_id", "chars", "sha256").alias("place"))
-        names = materialize(_named(keyed.mapInArrow(_pairs, _KEYED), f"{work}/keys={level}"), f"{work}/level={level}")
+        names = _named(keyed.mapInArrow(_pairs, _KEYED), f"{work}/level={level}")
         done = done.unionByName(names.where(F.col("n").between((1 << (level - 1)) + 1, 1 << level)))
     return done.select("row", "doc_id", "chars", "sha256", "n", "name")
 

@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 from lanelens.llm.frames import documents, text_slices
 from lanelens.llm.words import PLACES, mix, ngrams, word_hashes
 from lanelens.plans.graph import connected_components
-from lanelens.session import materialize, run_folder, setting
+from lanelens.session import materialize, run_folder, scratch_folder, setting
 
 SHINGLE_WORDS = 5
 #: Counters in which shingles are counted; several share one.
@@ -253,12 +253,17 @@ def find_similar(docs: DataFrame) -> DataFrame:
     nothing.  Rows without an id have no component.  Repeated rows are copies
     of each other; of different texts under one id, one is compared.
     """
-    with setting(docs.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES):
-        return _components(docs)
+    spark = docs.sparkSession
+    with (setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES),
+          scratch_folder(spark, "compared-texts") as texts):
+        return _components(docs, texts)
+
 
+def _components(docs: DataFrame, texts: str) -> DataFrame:
+    """The rows of ``find_similar``.  Every step that reads texts is written before this returns.
 
-def _components(docs: DataFrame) -> DataFrame:
-    """The rows of ``find_similar``.  Every step that reads texts is written before this returns."""
+    ``texts`` is a folder for those that are compared; the result doesn't read it.
+    """
     spark = docs.sparkSession
     work = run_folder(spark, "similar-sets")
     profiled = materialize(profile(docs), f"{work}/profile")
@@ -268,7 +273,7 @@ def _components(docs: DataFrame) -> DataFrame:
                           f"{work}/classes")
     members = sets.join(classes, "set_id", "left")
 
-    representatives = materialize(_representatives(docs, sets, classes, work), f"{work}/representatives")
+    representatives = materialize(_representatives(docs, sets, classes, work), texts)
 
     # Counts and main members are combined before they are shuffled.  Written first, they meet the entries in
     # plain joins, in which adaptive execution can split a long list.

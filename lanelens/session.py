@@ -53,6 +53,17 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{root.rstrip('/')}/lanelens/{job}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, job: str) -> Iterator[str]:
+    """A fresh folder for files that only steps inside the block read; it is removed when the block ends."""
+    folder = run_folder(spark, job)
+    try:
+        yield folder
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize(df, path: str):
     """Write ``df`` to ``path`` as Parquet and return a scan of it.
 
