@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lanelens.llm.frames import documents, unused_names
-from lanelens.session import materialize, run_folder, scratch_folder
+from lanelens.llm.frames import BATCH_BYTES, documents, unused_names
+from lanelens.session import materialize, run_folder, scratch_folder, setting
 
 BLOCK_BYTES = 4096
 #: Groups of blocks, by hash, in which names are given out; a name is the group and a rank.
@@ -80,7 +80,9 @@ def _named(keyed: DataFrame, path: str) -> DataFrame:
     first = F.col("places")[0]
     group = F.pmod(F.xxhash64("key"), F.lit(NAME_GROUPS))
     rank = F.dense_rank().over(Window.partitionBy("group").orderBy("key")).cast("long")
-    with scratch_folder(keyed.sparkSession, "text-keys") as keys:
+    spark = keyed.sparkSession
+    with (setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES),
+          scratch_folder(spark, "text-keys") as keys):
         keyed = materialize(keyed.select("key", "places", first["row"].alias("first_row"), first["at"].alias("first_at")), keys)
         names = (keyed.select("key", "first_row", "first_at", group.alias("group"))
                  .select((F.col("group") * F.lit(1 << 40) + rank).alias("name"), "first_row", "first_at"))

@@ -14,6 +14,8 @@ from lanelens.sources.tables import read_table
 
 #: Bytes of text that the vectorised functions handle at a time; one longer text is handled alone.
 SLICE_BYTES = 1 << 20
+#: Bytes of rows that a task hands to Python at a time, where texts or pairs of them would make wide batches.
+BATCH_BYTES = 4 << 20
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:

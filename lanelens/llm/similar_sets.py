@@ -34,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanelens.llm.frames import documents, text_slices
+from lanelens.llm.frames import BATCH_BYTES, documents, text_slices
 from lanelens.llm.words import PLACES, mix, ngrams, word_hashes
 from lanelens.plans.graph import connected_components
 from lanelens.session import materialize, run_folder, scratch_folder, setting
@@ -48,8 +48,6 @@ COMMON_SETS = 4
 MARKS = 1 << 20
 #: Bits that tell which texts are compared; several ids share one.
 ID_BITS = 1 << 24
-#: Bytes of rows that a task hands to Python at a time; pairs of whole texts are wide.
-BATCH_BYTES = 4 << 20
 #: Comparing one pair of sets costs as much as shuffling so many list entries.
 COMPARE_COST = 1.0
 
