@@ -6,6 +6,9 @@
 4. Sources are mixed to their target weights: documents come in the order of
    the training, some twice, some of an oversized source not at all.
 5. Texts become token ids, each with the moment of the training at which it is read.
+
+All stages share the executors' Python workers, which keep the memory of their
+widest batch.  So the session is set to hand texts over in small ones.
 """
 
 from __future__ import annotations
@@ -14,12 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanelens.llm import byte_bpe, exact_copies, mixing, similar_sets, toxicity
-from lanelens.llm.frames import documents, unused_names
-from lanelens.session import materialize, run_folder
+from lanelens.llm.frames import BATCH_BYTES, documents, unused_names
+from lanelens.session import limit_batches, materialize, run_folder
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the model, trained on the labels in ``sf_dir``, doesn't take for toxic; null texts stay."""
+    limit_batches(spark, BATCH_BYTES)
     return toxicity.drop_toxic(docs, toxicity.train_on_folder(spark, sf_dir))
 
 
@@ -45,6 +49,7 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids and offsets of each document, with the moment at which it is read: the last column of ``docs``."""
+    limit_batches(spark, BATCH_BYTES)
     return byte_bpe.encode(docs, keep=docs.columns[-1:])
 
 

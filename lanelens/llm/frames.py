@@ -37,8 +37,10 @@ def unused_names(df: DataFrame, *stems: str) -> list[str]:
 def text_slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first row, end row, UTF-8 bytes, offsets of the rows in them) for runs of about SLICE_BYTES.
 
-    Null texts count as empty.
+    Null texts count as empty.  Python workers live on between tasks, so memory
+    that earlier batches have left free goes back to the system each time.
     """
+    pa.default_memory_pool().release_unused()
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = pc.fill_null(column, "").cast(pa.large_string())

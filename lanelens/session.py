@@ -86,6 +86,14 @@ def setting(spark: SparkSession, key: str, value: int) -> Iterator[None]:
         spark.conf.set(key, before)
 
 
+def limit_batches(spark: SparkSession, size: int) -> None:
+    """Let the session hand rows to Python in batches of at most ``size`` bytes, or one row.
+
+    The setting stays, as it must hold when a frame is computed, which is after the function that built it returned.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(size))
+
+
 def completed_parts(spark: SparkSession, folder: str, key: str) -> list[str]:
     """Values ``v`` of the ``key=v`` sub-folders of ``folder`` that were written completely.
 
