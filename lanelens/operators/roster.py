filter_wins: test once per match whether its roster is complete

Symptom: filter_wins, and every other query that starts from rosters, spent more CPU on laying out seats than on reading the statistics once the tables grew.
Evidence: over 1.4 GB of matches and statistics the stage that turns 0.94 million match records into seats took 35.5 CPU seconds of 150. The test for ten accounts was repeated in each of the ten seats; with it stated once, the same rows take a fifth of the CPU, which fits code too long for the JVM to compile.
Fix: the test is made once per match, and an incomplete match has no list of seats.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 332 -> 358 s, shuffle 1.05 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.20 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 176 -> 143 MB; at 6 GB of input CPU 1003 -> 714 s, shuffle 6.31 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.19 GB, longest task 21 -> 8 s, peak JVM execution memory of a task 621 -> 621 MB; with hot keys, at 1 GB of input CPU 362 -> 292 s, shuffle 0.98 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.21 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 176 -> 143 MB.

@@ -9,6 +9,8 @@ generator over one match row, so the seat expansion adds no shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,13 +42,16 @@ def with_compact_roster(matches: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     return parsed.select(*keep, compact_roster(F.col("pg")).alias("roster"))
 
 
+def _complete(roster: Column) -> Column:
+    """True when the document was valid and every fixed slot has an account."""
+    accounts = [roster.getField(f"slot_{s}").getField("account_id").isNotNull() for s in ROSTER_SLOTS]
+    return reduce(lambda a, b: a & b, accounts, roster.getField("ok"))
+
+
 def _seat_structs(roster: Column, won: Column) -> Column:
-    slots = [roster.getField(f"slot_{s}") for s in ROSTER_SLOTS]
-    complete = roster.getField("ok")
-    for slot in slots:
-        complete = complete & slot.getField("account_id").isNotNull()
     seats = []
-    for s, e in zip(ROSTER_SLOTS, slots):
+    for s in ROSTER_SLOTS:
+        e = roster.getField(f"slot_{s}")
         radiant = s in RADIANT_SLOTS
         seats.append(F.struct(
             F.lit(s).cast("int").alias("player_slot"),
@@ -54,7 +59,6 @@ def _seat_structs(roster: Column, won: Column) -> Column:
             e.getField("hero_id").alias("hero_id"),
             F.lit("r" if radiant else "d").alias("side"),
             (won if radiant else ~won).alias("win"),
-            F.coalesce(complete, F.lit(False)).alias("complete"),
         ))
     return F.array(*seats)
 
@@ -67,16 +71,16 @@ def roster_seats(matches: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     already applied).  Output columns: match_id, player_slot, account_id,
     hero_id, side, win, then any ``carry`` columns of the match row.
 
-    The completeness flag travels inside the generated seats and is tested
-    above the generator, so the optimizer cannot push the test below the
-    parse and repeat the parse per slot.
+    Completeness is tested once per match, inside the generator: an
+    incomplete match has no array of seats and so gives no rows.  Tested in
+    a filter, it could be pushed below the parse, which would then run once
+    per slot.
     """
     if "roster" not in matches.columns:
         matches = with_compact_roster(matches, ("match_id", "radiant_win", *carry))
-    return (matches
-            .select("match_id", F.inline(_seat_structs(F.col("roster"), radiant_won("radiant_win"))), *carry)
-            .where(F.col("complete"))
-            .drop("complete"))
+    roster = F.col("roster")
+    seats = F.when(_complete(roster), _seat_structs(roster, radiant_won("radiant_win")))
+    return matches.select("match_id", F.inline(seats), *carry)
 
 
 def ranked_matches(match_dump: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:

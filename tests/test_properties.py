@@ -1,5 +1,7 @@
 """Invariants of the ranked teams and win rates on the scaled tables."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from lanelens.operators import reshape as RS
@@ -70,3 +72,9 @@ def test_sort_merge_plan_shares_the_match_partitioning(spark):
     finally:
         for k, v in saved.items():
             spark.conf.set(k, v)
+
+
+def test_roster_completeness_is_tested_once_per_match(spark):
+    """Repeated for each of the ten seats, the test made code too long for the JVM to compile."""
+    plan = FL.build_rosters(spark, sf_folder("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"isnotnull\(roster#\d+\.slot_132\.account_id\)", plan)) == 1
