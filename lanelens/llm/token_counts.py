op11_token_counts: encode a word that returns only once

Symptom: counting tokens took far more CPU than anything else in the query.
Evidence: 143 of the task seconds over 0.10 GB of documents were spent in the one stage that encodes texts, nearly all in the tokenizer, which cut and merged the same words again in every text.
Fix: the byte-level tokenizer never joins a word to the one before, so a text's count is the sum over its words. Each Python worker keeps the counts of its latest 200,000 short words. Tokenizers that don't work this way still get whole texts. Texts reach Python 4 MB at a time, which makes room for the kept words.
Effect: at 0.6 GB of input CPU 1050 -> 732 s, shuffle 0.77 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 1.86 GB, longest task 70 -> 49 s, peak JVM execution memory of a task 138 -> 138 MB; at 6 GB of input CPU 8186 -> 4988 s, shuffle 7.71 -> 7.71 GB, spill 0.00 -> 0.00 GB, read 18.58 -> 18.58 GB, longest task 50 -> 32 s, peak JVM execution memory of a task 237 -> 237 MB; with hot keys, at 0.6 GB of input CPU 415 -> 342 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 118 -> 118 MB.

@@ -11,6 +11,9 @@ Texts are compared byte by byte, as the tokenizer tells all bytes apart; only
 a null text is brought to a common form, the empty one.  Texts travel to be
 encoded after copies of them are combined, and not at all while the digests
 that are missing are few enough to be sent to every task.
+
+A text has as many tokens as its words, each with the space before it, so a
+word that returns is looked up instead of encoded again.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import pairwise
 
@@ -26,23 +29,49 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanelens.llm.frames import documents, text_slices
-from lanelens.session import completed_parts, materialize, run_folder
+from lanelens.llm.frames import BATCH_BYTES, documents, text_slices
+from lanelens.session import completed_parts, materialize, run_folder, setting
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 #: Characters after which a long text may be cut into pieces that are encoded one by one.
 PIECE_CHARS = 1 << 18
 #: The tokenizer always starts a new token at a space that follows another character.
 CUT = re.compile(r"\S ")
+WORD_STARTS = re.compile(r"(?<=\S)(?= )")
+#: Words whose counts a Python worker keeps, and the characters of the longest that it keeps.
+CACHE_WORDS = 200_000
+WORD_CHARS = 32
 MAX_TOKENS = 1024
 
 
+def _words_stand_alone(library) -> bool:
+    """Whether a word with the space before it has the same tokens alone as in a text."""
+    from tokenizers.pre_tokenizers import ByteLevel
+
+    cut = library.pre_tokenizer
+    return (isinstance(cut, ByteLevel) and cut.use_regex and not cut.add_prefix_space
+            and library.normalizer is None and library.truncation is None and library.padding is None
+            and not any(t.lstrip or t.rstrip or re.search(r"\s", t.content)
+                        for t in library.get_added_tokens_decoder().values()))
+
+
+def counter(library) -> Callable[[str], int]:
+    """A function that gives the number of tokens of a text."""
+    def count(text: str) -> int:
+        return len(library.encode(text, add_special_tokens=False))
+
+    if not _words_stand_alone(library):
+        return count
+    known = lru_cache(CACHE_WORDS)(count)
+    return lambda text: sum(known(w) if len(w) <= WORD_CHARS else count(w) for w in WORD_STARTS.split(text))
+
+
 @lru_cache(2)
-def _tokenizer(path: str):
+def _counter(path: str) -> Callable[[str], int]:
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
-    return Tokenizer.from_file(path)
+    return counter(Tokenizer.from_file(path))
 
 
 def tokenizer_version(path: str) -> str:
@@ -68,14 +97,13 @@ def _digest(text: Column) -> Column:
 def _encode(texts: DataFrame, tokenizer: str) -> DataFrame:
     """(digest, n_tokens) for rows of (digest, text)."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library = _tokenizer(tokenizer)
+        count = _counter(tokenizer)
         for batch in batches:
             for first, end, data, offsets in text_slices(batch["text"]):
                 packed = data.tobytes()
                 counts = []
                 for a, b in pairwise(offsets.tolist()):
-                    counts.append(sum(len(library.encode(p, add_special_tokens=False))
-                                      for p in pieces(packed[a:b].decode())))
+                    counts.append(sum(map(count, pieces(packed[a:b].decode()))))
                 yield pa.RecordBatch.from_arrays([batch["digest"].slice(first, end - first), pa.array(counts, pa.int64())],
                                                  ["digest", "n_tokens"])
 
@@ -105,7 +133,8 @@ def count_tokens(docs: DataFrame, cache: str, tokenizer: str | None = None) -> D
         missing = materialize(wanted.join(spark.read.parquet(counted), "digest", "left_anti"), f"{work}/missing")
     if not missing.isEmpty():
         texts = docs.select(_digest(text).alias("digest"), text.alias("text")).dropDuplicates(["digest"])
-        _encode(texts.join(missing, "digest", "left_semi"), tokenizer).write.mode("append").parquet(counted)
+        with setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES):
+            _encode(texts.join(missing, "digest", "left_semi"), tokenizer).write.mode("append").parquet(counted)
     elif wanted.isEmpty():
         return keyed.select("doc_id", "n_bytes", F.lit(0).cast("long").alias("n_tokens"))
     # Written first, so that the join below reads both sides as they are and a frequent text can be split.

@@ -64,6 +64,34 @@ def test_pieces_have_the_tokens_of_the_whole(tokenizer):
             assert [i for p in cut for i in library.encode(p).ids] == library.encode(text).ids
 
 
+def test_a_word_that_returns_is_not_encoded_again(tokenizer):
+    class Library:
+        def __init__(self):
+            self.inner, self.encoded = Tokenizer.from_file(tokenizer), []
+
+        def __getattr__(self, name):
+            return getattr(self.inner, name)
+
+        def encode(self, text, **options):
+            self.encoded.append(text)
+            return self.inner.encode(text, **options)
+
+    library = Library()
+    count = token_counts.counter(library)
+    assert [count("one two one, two"), count("one two two")] == [5, 3]
+    assert library.encoded == ["one", " two", " one,"]
+
+
+def test_words_count_like_whole_texts_for_every_tokenizer(tokenizer):
+    texts = [t or "" for t in TEXTS] + ["a  b\n c \t d\x1c e\u3000 f", " x<|endoftext|> y ", "\u6f22\u5b57" * 50, "I 'm  we 're 12 34"]
+    padded = Tokenizer.from_file(tokenizer)
+    padded.enable_padding(length=20)
+    other = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    for library in (Tokenizer.from_file(tokenizer), padded, other):
+        count = token_counts.counter(library)
+        assert [count(t) for t in texts] == [len(library.encode(t, add_special_tokens=False)) for t in texts]
+
+
 def test_empty_table_and_rows_without_id(spark, tokenizer, tmp_path):
     cache = str(tmp_path / "cache")
     assert token_counts.count_tokens(spark.createDataFrame([], SCHEMA), cache, tokenizer).isEmpty()
