@@ -36,9 +36,10 @@ def joined(spark: SparkSession, folder: str) -> DataFrame:
     return TM.expand_copies(pairs(spark, folder)).select(*TM.JOINED_COLUMNS)
 
 
-def ranked(spark: SparkSession, folder: str, descending: bool = False) -> DataFrame:
-    """Five ranked rows per complete team."""
-    return TM.ranked_rows(roster(spark, folder), tables.player_stats(spark, folder), descending)
+def ranked(spark: SparkSession, folder: str, descending: bool = False,
+           measures: tuple[str, ...] = TM.MEASURES) -> DataFrame:
+    """Five ranked rows per complete team, with its score and ``measures``."""
+    return TM.ranked_rows(roster(spark, folder), tables.player_stats(spark, folder), descending, measures=measures)
 
 
 def compute_position_winrates(spark: SparkSession, folder: str, descending: bool = False) -> DataFrame:

@@ -428,7 +428,7 @@ FROM ranked r LEFT JOIN heroes h ON h.hero_id = r.hero_id GROUP BY r.hero_id, r.
 
 def _team_heroes(spark: SparkSession, folder: str) -> DataFrame:
     """Complete teams with the (at most five) hero ids of their ranked rows."""
-    return (FL.ranked(spark, folder).groupBy("match_id", "side")
+    return (FL.ranked(spark, folder, measures=("hero_id",)).groupBy("match_id", "side")
             .agg(F.first("win").alias("win"), F.collect_list("hero_id").alias("heroes")))
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from lanelens.operators import reshape as RS
 from lanelens.plans import flagship as FL
 from lanelens.plans import reports
-from tests.support import as_multiset, sf_folder, spark_rows
+from lanelens.schemas import RADIANT_SLOTS
+from tests.support import as_multiset, match_row, sf_folder, spark_rows, stat_row, team_stats, write_tables
 
 
 def test_ranked_teams_hold_each_position_once(spark):
@@ -78,3 +79,31 @@ def test_roster_completeness_is_tested_once_per_match(spark):
     """Repeated for each of the ten seats, the test made code too long for the JVM to compile."""
     plan = FL.build_rosters(spark, sf_folder("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert len(re.findall(r"isnotnull\(roster#\d+\.slot_132\.account_id\)", plan)) == 1
+
+
+def _collapse_keys(df) -> str:
+    """The plan's line that collapses repeated statistics rows, with its keys."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    line, = [x for x in plan.splitlines() if "AS copies" in x]
+    return line
+
+
+def test_hero_pairs_shuffle_heroes_and_scores_only(spark):
+    keys = _collapse_keys(reports.hero_pair_winrates(spark, sf_folder("sf0.001")))
+    assert "hero_id" in keys and "kills" not in keys
+
+
+def test_rows_of_equal_score_count_each_without_their_statistics(spark):
+    """Account 11 has two rows with one score, from other statistics or alike; without a statistic a row doesn't count."""
+    radiant, dire = [11, 12, 13, 14, 15], [21, 22, 23, 24, 25]
+    one, other = stat_row(1, 11, 0, 5, 0, 0, 300, 300), stat_row(1, 11, 0, 0, 3, 0, 300, 300)
+    stats = []
+    for match_id, second in ((1, other), (2, one)):
+        stats += [{**row, "match_id": match_id} for row in (one, second)]
+        stats += team_stats(match_id, radiant[1:4], RADIANT_SLOTS[1:4])
+        stats += [stat_row(match_id, 15, 4, None, 1, 1, 300, 300)]
+    folder = write_tables(spark, [match_row(i, radiant + dire) for i in (1, 2)], stats)
+    columns = ["match_id", "side", "position", "account_id"]
+    whole = as_multiset(spark_rows(FL.ranked(spark, folder).where("win").select(*columns)))
+    assert sum(whole.values()) == 10
+    assert as_multiset(spark_rows(FL.ranked(spark, folder, measures=()).where("win").select(*columns))) == whole
