filter_wins: shuffle scores, not heroes and statistics

Symptom: filter_wins moved most of its data in shuffles of player statistics, though its result has only ids and positions.
Evidence: over 1.4 GB of matches and statistics, 778 of 1050 MB shuffled were statistics rows with hero and five statistics.
Fix: it asks for the ranked rows with their score alone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 332 -> 358 s, shuffle 1.05 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.20 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 176 -> 143 MB; at 6 GB of input CPU 1003 -> 714 s, shuffle 6.31 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.19 GB, longest task 21 -> 8 s, peak JVM execution memory of a task 621 -> 621 MB; with hot keys, at 1 GB of input CPU 362 -> 292 s, shuffle 0.98 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.21 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 176 -> 143 MB.

@@ -69,7 +69,7 @@ def rank_position(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_wins(spark: SparkSession, folder: str) -> DataFrame:
-    return W.filter_wins(ranked(spark, folder)).select("match_id", "side", "position", "account_id")
+    return W.filter_wins(ranked(spark, folder, measures=())).select("match_id", "side", "position", "account_id")
 
 
 def count_games(spark: SparkSession, folder: str) -> DataFrame:

@@ -107,3 +107,8 @@ def test_rows_of_equal_score_count_each_without_their_statistics(spark):
     whole = as_multiset(spark_rows(FL.ranked(spark, folder).where("win").select(*columns)))
     assert sum(whole.values()) == 10
     assert as_multiset(spark_rows(FL.ranked(spark, folder, measures=()).where("win").select(*columns))) == whole
+
+
+def test_wins_shuffle_scores_only(spark):
+    keys = _collapse_keys(FL.filter_wins(spark, sf_folder("sf0.001")))
+    assert "score" in keys and "hero_id" not in keys and "kills" not in keys
